@@ -8,8 +8,13 @@ the documented defaults of each job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vidsnap.functions import dates, ids
 from vidsnap.operators import snapshots as snap
+from vidsnap.operators import worklist as wl
+from vidsnap.session import scratch_dir
+from vidsnap.sinks import worklist as wl_sink
 from vidsnap.sources.tables import load
 
 DEFAULT_RUN_DATE = "2024-09-18"
@@ -23,3 +28,107 @@ def post_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_R
 def snapshot_quarantine(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Captures of one run day that cannot become snapshot rows, with why."""
     return snap.quarantine(load(spark, data_dir, "captures"), run_date)
+
+
+# --- worklist -------------------------------------------------------------
+
+def due_worklist(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                 output_dir: str | None = None) -> DataFrame:
+    """The posts due on ``run_date`` in priority order.  Exports the day's
+    worklist as TSV and its URL list under ``output_dir`` and fails when
+    nothing is due."""
+    manifest = load(spark, data_dir, "manifest")
+    ranked = wl.ranked_due(manifest, run_date)
+    if ranked.isEmpty():
+        raise wl.NothingDue(f"no worklist row is due on {run_date}")
+    out = output_dir or scratch_dir(spark, "worklist-export")
+    paths = wl_sink.export_paths(out, run_date)
+    wl_sink.write_manifest_tsv(ranked, paths["manifest"], manifest.columns)
+    wl_sink.write_url_list(ranked, paths["urls"])
+    return ranked.select("rank", "pos", "share_url", "region", "first_seen_date")
+
+
+def url_list_load(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                  output_dir: str | None = None) -> DataFrame:
+    """Export the day's URL list and read it back as ordered rows."""
+    out = output_dir or scratch_dir(spark, "url-list")
+    ranked = wl.ranked_due(load(spark, data_dir, "manifest"), run_date)
+    path = wl_sink.export_paths(out, run_date)["urls"]
+    wl_sink.write_url_list(ranked, path)
+    return wl_sink.read_url_list(spark, path)
+
+
+def pending_worklist(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Due URLs without a raw capture file for the run day."""
+    return wl.pending(load(spark, data_dir, "manifest"), load(spark, data_dir, "storage_objects"), run_date)
+
+
+def processed_worklist(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Due URLs whose raw capture file exists for the run day."""
+    return wl.processed(load(spark, data_dir, "manifest"), load(spark, data_dir, "storage_objects"), run_date)
+
+
+def worklist_shards(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                    n_workers: int = 1, batch_size: int = 5) -> DataFrame:
+    """Pending URLs labelled with worker shard and batch, in priority order."""
+    return wl.shards(load(spark, data_dir, "manifest"), load(spark, data_dir, "storage_objects"),
+                     run_date, n_workers, batch_size)
+
+
+def manifest_last_wins(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """One worklist row per stripped URL for the run day, latest line winning."""
+    latest = snap.manifest_latest(load(spark, data_dir, "manifest"), run_date)
+    return latest.select("share_url_key", "pos", "aweme_id", "job_date", "period", "region",
+                         "first_seen_date", "create_time", "rescrape_3d", "rescrape_7d")
+
+
+def manifest_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every worklist row typed leniently, unusable rows marked with a reason."""
+    return wl.typed(load(spark, data_dir, "manifest"))
+
+
+def post_id_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing post id of each worklist URL."""
+    m = load(spark, data_dir, "manifest")
+    return m.select("pos", "share_url", ids.post_id(F.col("share_url")).alias("post_id"))
+
+
+def url_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content type and id of each routable worklist URL."""
+    m = load(spark, data_dir, "manifest")
+    out = m.select("pos", ids.route_type(F.col("share_url")).alias("content_type"),
+                   ids.route_id(F.col("share_url")).alias("post_id"))
+    return out.where(F.col("content_type").isNotNull())
+
+
+def week_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monday-based week of each worklist row's first-seen date."""
+    m = load(spark, data_dir, "manifest")
+    first = dates.strict_date(F.col("first_seen_date"))
+    return m.select("pos", first.alias("first_seen"), dates.week_start(first).alias("week"))
+
+
+def partition_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week label, table suffix and folder of every valid job date."""
+    m = load(spark, data_dir, "manifest")
+    d = m.select(dates.strict_date(F.col("job_date")).alias("job_date")).where(F.col("job_date").isNotNull()).distinct()
+    return d.select(
+        "job_date", dates.week_label(F.col("job_date")).alias("week_label"),
+        dates.table_suffix(F.col("job_date")).alias("table_suffix"),
+        F.concat_ws("/", dates.week_label(F.col("job_date")), F.date_format("job_date", "yyyy-MM-dd")).alias("folder"),
+    )
+
+
+def revisit_schedule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worklist rows that break the day-3 / day-7 revisit schedule."""
+    return wl.schedule_problems(load(spark, data_dir, "manifest"))
+
+
+def capture_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Due, captured and pending posts for every job date."""
+    return wl.coverage_daily(load(spark, data_dir, "manifest"), load(spark, data_dir, "storage_objects"))
+
+
+def never_captured_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that were due but never got a usable raw capture."""
+    return wl.never_captured(load(spark, data_dir, "manifest"), load(spark, data_dir, "storage_objects"))
