@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidsnap.functions import dates, ids
+from vidsnap.operators import audits
+from vidsnap.operators import captures as cap
 from vidsnap.operators import snapshots as snap
 from vidsnap.operators import worklist as wl
 from vidsnap.session import scratch_dir
@@ -132,3 +134,75 @@ def capture_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def never_captured_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts that were due but never got a usable raw capture."""
     return wl.never_captured(load(spark, data_dir, "manifest"), load(spark, data_dir, "storage_objects"))
+
+
+# --- captured pages, API responses and media -------------------------------
+
+def page_capture_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched pages screened and turned into envelope data with a status."""
+    return cap.page_extract(load(spark, data_dir, "page_captures"))
+
+
+def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each photo API request labelled by its decisive attempt."""
+    t = cap.triage(load(spark, data_dir, "api_responses"))
+    return t.select("request_id", "share_url", "attempts_used", "outcome", "accepted")
+
+
+def response_capture_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted photo API bodies as capture envelopes."""
+    return cap.response_envelopes(load(spark, data_dir, "api_responses"))
+
+
+def media_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloaded images that are storage error texts, with the reason."""
+    return cap.media_screen(load(spark, data_dir, "media_files"))
+
+
+def capture_envelopes_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File captures, accepted pages and accepted API bodies in one table."""
+    return cap.all_envelopes(load(spark, data_dir, "captures"), load(spark, data_dir, "page_captures"),
+                             load(spark, data_dir, "api_responses"))
+
+
+# --- audits -------------------------------------------------------------------
+
+def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture counts per folder day and payload class."""
+    return audits.payload_audit(load(spark, data_dir, "captures"))
+
+
+def unavailable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post ids whose capture says the post is unavailable, per day."""
+    return audits.unavailable_posts(load(spark, data_dir, "captures"))
+
+
+def login_gated_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures of posts that need a login, to refetch with a session."""
+    return audits.login_gated_captures(load(spark, data_dir, "captures"))
+
+
+def duplicate_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture files read more than once."""
+    return audits.duplicate_captures(load(spark, data_dir, "captures"))
+
+
+def late_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures written after their folder day ended."""
+    return audits.late_captures(load(spark, data_dir, "captures"))
+
+
+def capture_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate lag quantiles of capture writes per folder day."""
+    return audits.capture_lag_quantiles(load(spark, data_dir, "captures"))
+
+
+def id_url_mismatch(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Snapshot rows of the run day whose id is not in their URL."""
+    return audits.id_url_mismatch(post_snapshots(spark, data_dir, run_date))
+
+
+def region_daily_capture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot counts per capture day and region over every capture day."""
+    rows = snap.snapshot_rows(load(spark, data_dir, "captures"), load(spark, data_dir, "manifest"))
+    return audits.region_daily_summary(rows)
