@@ -7,12 +7,16 @@ the documented defaults of each job.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidsnap.functions import dates, ids
 from vidsnap.operators import audits
 from vidsnap.operators import captures as cap
+from vidsnap.operators import documents as docs
+from vidsnap.operators import storage as store
 from vidsnap.operators import snapshots as snap
 from vidsnap.operators import worklist as wl
 from vidsnap.session import scratch_dir
@@ -206,3 +210,103 @@ def region_daily_capture_summary(spark: SparkSession, data_dir: str) -> DataFram
     """Snapshot counts per capture day and region over every capture day."""
     rows = snap.snapshot_rows(load(spark, data_dir, "captures"), load(spark, data_dir, "manifest"))
     return audits.region_daily_summary(rows)
+
+
+# --- documents and captions ---------------------------------------------------
+
+def hashtags_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags of each capture's caption, ending at whitespace or '#'."""
+    return docs.caption_tags(load(spark, data_dir, "captures"), "split")
+
+
+def hashtags_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags of each capture's caption, ending only at whitespace."""
+    return docs.caption_tags(load(spark, data_dir, "captures"), "greedy")
+
+
+def hashtags_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sorted hashtag set of each capture's caption."""
+    return docs.caption_tags(load(spark, data_dir, "captures"), "merged")
+
+
+def clean_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop category names normalised into identifier-like text."""
+    from vidsnap.functions.text import clean_category as clean
+    c = load(spark, data_dir, "category_names")
+    return c.select("category_id", "name", clean(F.col("name")).alias("cleaned"))
+
+
+def json_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte size of each capture document."""
+    return docs.json_size(load(spark, data_dir, "captures"))
+
+
+def json_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid capture document as one compact canonical JSON line."""
+    return docs.json_normalize(load(spark, data_dir, "captures"))
+
+
+def flat_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Object records from capture documents; arrays give one per object."""
+    records, _ = docs.flat_records(load(spark, data_dir, "captures"))
+    return records
+
+
+def date_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First date-shaped text in each stored object's path."""
+    s = load(spark, data_dir, "storage_objects")
+    return s.select("path", dates.date_from_name(F.col("path")).alias("name_date"))
+
+
+# --- capture store listing ------------------------------------------------------
+
+def latest_partition(spark: SparkSession, data_dir: str, prefix: str = "export/") -> DataFrame:
+    """Newest dated folder under a prefix."""
+    return store.latest_partition(load(spark, data_dir, "storage_objects"), prefix)
+
+
+def date_range_partitions(spark: SparkSession, data_dir: str, prefix: str = "raw/",
+                          start: str = "2024-09-09", end: str = "2024-10-06") -> DataFrame:
+    """Child folders of a prefix whose names carry a date in a range."""
+    return store.date_range_partitions(load(spark, data_dir, "storage_objects"), prefix, start, end)
+
+
+def retention_candidates(spark: SparkSession, data_dir: str, prefix: str = "raw/",
+                         as_of: str = "2024-10-28T00:00:00+00:00", days: int = 30) -> DataFrame:
+    """Stored files older than the retention threshold (nothing is deleted)."""
+    return store.retention_candidates(load(spark, data_dir, "storage_objects"), prefix,
+                                      _dt.datetime.fromisoformat(as_of), days)
+
+
+def missing_partitions(spark: SparkSession, data_dir: str, source: str = "raw/",
+                       destination: str = "transform/", start_date: str = "2024-09-02") -> DataFrame:
+    """Day folders of one stage missing from the next, to drive backfills."""
+    return store.missing_partitions(load(spark, data_dir, "storage_objects"), source, destination, start_date)
+
+
+def prefix_objects(spark: SparkSession, data_dir: str, prefix: str = "transform/",
+                   extension: str = ".json") -> DataFrame:
+    """Objects under a prefix with an extension, zero-length and '_' files left out."""
+    return store.prefix_objects(load(spark, data_dir, "storage_objects"), prefix, extension)
+
+
+def latest_object(spark: SparkSession, data_dir: str, prefix: str = "export/") -> DataFrame:
+    """The last-listed object under a prefix."""
+    return store.latest_object(load(spark, data_dir, "storage_objects"), prefix)
+
+
+def storage_usage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects, bytes and empty objects per stage and day."""
+    return store.usage_by_day(load(spark, data_dir, "storage_objects"))
+
+
+def keyword_backlog(spark: SparkSession, data_dir: str, region: str = "korea", day: str = DEFAULT_RUN_DATE,
+                    pages: int = 5, limit: int = 5) -> DataFrame:
+    """Next search pages to fetch for a region and day."""
+    return store.keyword_backlog(load(spark, data_dir, "search_keywords"), load(spark, data_dir, "storage_objects"),
+                                 region, day, pages, limit)
+
+
+def size_batches(spark: SparkSession, data_dir: str, step: int = 2100, limit: int = 104857600) -> DataFrame:
+    """Export batches of capture rows cut by chunk count and byte limit."""
+    return store.size_batches(load(spark, data_dir, "captures"), step, limit)
