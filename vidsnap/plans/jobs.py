@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidsnap.functions import dates, ids
+from vidsnap.operators import analytics
 from vidsnap.operators import audits
 from vidsnap.operators import captures as cap
 from vidsnap.operators import documents as docs
@@ -310,3 +311,50 @@ def keyword_backlog(spark: SparkSession, data_dir: str, region: str = "korea", d
 def size_batches(spark: SparkSession, data_dir: str, step: int = 2100, limit: int = 104857600) -> DataFrame:
     """Export batches of capture rows cut by chunk count and byte limit."""
     return store.size_batches(load(spark, data_dir, "captures"), step, limit)
+
+
+# --- analytics over the weekly snapshot table -------------------------------------
+
+def engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play and like growth between day-3 and day-7 revisits."""
+    return analytics.engagement_growth(load(spark, data_dir, "loaded_posts"))
+
+
+def author_latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's latest follower count and captured posts."""
+    return analytics.author_latest_stats(load(spark, data_dir, "loaded_posts"))
+
+
+def weekly_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct posts per week, region and hashtag."""
+    return analytics.weekly_hashtag_counts(load(spark, data_dir, "loaded_posts"))
+
+
+def top_posts_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most-played posts per week and region."""
+    return analytics.top_posts_weekly(load(spark, data_dir, "loaded_posts"))
+
+
+def music_trends_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and plays per week and sound."""
+    return analytics.music_trends_weekly(load(spark, data_dir, "loaded_posts"))
+
+
+def weekly_table_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows appended more than once, per week."""
+    return analytics.weekly_table_duplicates(load(spark, data_dir, "loaded_posts"))
+
+
+def approx_distinct_authors_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per week and region."""
+    return analytics.approx_distinct_authors_weekly(load(spark, data_dir, "loaded_posts"))
+
+
+def approx_play_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate play-count percentiles per week and region."""
+    return analytics.approx_play_percentiles(load(spark, data_dir, "loaded_posts"))
+
+
+def hashtag_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags used by at least one percent of a week's posts."""
+    return analytics.hashtag_heavy_hitters(load(spark, data_dir, "loaded_posts"))
