@@ -358,3 +358,24 @@ def approx_play_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags used by at least one percent of a week's posts."""
     return analytics.hashtag_heavy_hitters(load(spark, data_dir, "loaded_posts"))
+
+
+# --- reporting and ad-hoc queries ---------------------------------------------------
+
+def warehouse_query(spark: SparkSession, data_dir: str, query: str | None = None,
+                    args: dict | None = None) -> DataFrame:
+    """Run caller SQL over the snapshot table (``snapshots``) and the
+    worklist (``worklist``), both registered as temporary views.  Named
+    parameters (``:name``) are bound from ``args``.  The default query
+    reports rows, distinct posts and worklist matches per week and region."""
+    load(spark, data_dir, "loaded_posts").createOrReplaceTempView("snapshots")
+    load(spark, data_dir, "manifest").createOrReplaceTempView("worklist")
+    return spark.sql(query or DEFAULT_WAREHOUSE_QUERY, args=args or {})
+
+
+DEFAULT_WAREHOUSE_QUERY = """
+SELECT s.period_web, s.region, count(*) AS rows, count(DISTINCT s.share_url) AS posts,
+       count_if(s.aweme_id IS NOT NULL) AS matched_rows
+FROM snapshots s
+GROUP BY s.period_web, s.region
+"""

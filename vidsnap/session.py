@@ -63,9 +63,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
+    """A new, unique folder name under the checkpoint root for one job run;
+    writers create it."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")

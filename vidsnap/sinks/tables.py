@@ -45,10 +45,11 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Co
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists (an empty folder counts)."""
+    """True when ``path`` holds at least one Parquet data file."""
     try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
+        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .option("recursiveFileLookup", "true").load(path).select("path"))
+        return not files.isEmpty()
     except AnalysisException:
         return False
 
