@@ -177,3 +177,15 @@ def quarantine(captures: DataFrame, run_date: str | None = None) -> DataFrame:
         .where(F.col("reject_reason").isNotNull())
         .select("capture_id", "file_path", "share_url", F.col("reject_reason").alias("reason"))
     )
+
+
+def envelope_snapshots(envelopes: DataFrame, manifest: DataFrame, run_date: str) -> tuple[DataFrame, DataFrame]:
+    """Snapshot rows and rejected envelopes for envelopes of one day that
+    come from elsewhere than the file store (fetched pages, API bodies).
+    Envelopes need ``share_url`` and ``data``; the same classification,
+    worklist matching, typing and de-duplication as file captures apply."""
+    caps = envelopes.withColumn("day", F.lit(run_date))
+    classified = classify(caps)
+    rows = enrich_and_flatten(classified.where(F.col("reject_reason").isNull()), manifest, run_date)
+    rejected = classified.where(F.col("reject_reason").isNotNull()).drop("v", "item", "day")
+    return rows.dropDuplicates().select(*SNAPSHOT_COLUMNS), rejected

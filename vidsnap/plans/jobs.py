@@ -17,6 +17,7 @@ from vidsnap.operators import analytics
 from vidsnap.operators import audits
 from vidsnap.operators import captures as cap
 from vidsnap.operators import documents as docs
+from vidsnap.operators import learning
 from vidsnap.operators import storage as store
 from vidsnap.operators import snapshots as snap
 from vidsnap.operators import worklist as wl
@@ -379,3 +380,24 @@ SELECT s.period_web, s.region, count(*) AS rows, count(DISTINCT s.share_url) AS
 FROM snapshots s
 GROUP BY s.period_web, s.region
 """
+
+
+# --- learned models ----------------------------------------------------------------
+
+def play_count_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2024-09-20") -> DataFrame:
+    """Day-7 play predictions from day-3 snapshots, trained on posts before ``cutoff``."""
+    return learning.play_count_forecast(load(spark, data_dir, "loaded_posts"), cutoff)
+
+
+def ad_post_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sponsored-post scores for every post with a known ad flag."""
+    return learning.ad_post_classifier(load(spark, data_dir, "loaded_posts"))
+
+
+def page_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Snapshot rows of one day built straight from fetched HTML pages."""
+    pages = cap.page_extract(load(spark, data_dir, "page_captures"))
+    envelopes = pages.where((F.col("status") == "ok") & (F.col("scrape_date") == F.lit(run_date)))
+    rows, _ = snap.envelope_snapshots(envelopes.select("page_id", "share_url", "data"),
+                                      load(spark, data_dir, "manifest"), run_date)
+    return rows

@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from vidsnap.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
 
@@ -24,13 +26,14 @@ class TargetNotEmpty(RuntimeError):
     """Raised by a write-if-empty load when the target already holds rows."""
 
 
-def read_weekly(spark: SparkSession, path: str, extra: list[tuple[str, str]] | None = None) -> DataFrame:
+def read_weekly(spark: SparkSession, path: str, extra: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
     """The weekly table with ``period_web`` as text and the 36 columns in
     table order (partition discovery alone would type it as a date and move
     it last)."""
-    schema = SNAPSHOT_SCHEMA
+    fields = list(SNAPSHOT_SCHEMA.fields)
     for name, dtype in extra or []:
-        schema = schema.add(name, dtype)
+        fields.append(T.StructField(name, dtype))
+    schema = T.StructType(fields)
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
     return df.select(*SNAPSHOT_COLUMNS, *[n for n, _ in extra or []])
 
@@ -55,7 +58,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def new_rows_only(spark: SparkSession, rows: DataFrame, path: str, columns: list[str],
-                  extra: list[tuple[str, str]] | None = None) -> DataFrame:
+                  extra: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
     """Rows with no equal row (all ``columns``, nulls equal) already stored
     in the table's partitions for their weeks.  Only those partitions are
     read: the batch's weeks are a handful of values."""
