@@ -6,7 +6,7 @@ cheap binary lookups instead of re-parsing text for every field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidsnap.schemas import API_ITEM_PATH, DETAIL_SCOPE_PATH, LOGIN_GATE_KEY, PAGE_ITEM_PATH
@@ -100,3 +100,29 @@ def unavailable(v: Column) -> Column:
         & F.array_contains(F.map_keys(keys), F.lit("statusMsg"))
     )
     return F.coalesce(exact_keys & ~F.coalesce(code_is_zero, F.lit(False)), F.lit(False))
+
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Mark ``df``'s columns to be computed once, before later filters.
+
+    Catalyst pushes a filter below a projection by copying the projected
+    expressions into the filter; for a parsed JSON document that means
+    parsing it again for every reference.  A projection holding a
+    nondeterministic column is never crossed, so this adds ``_fence``
+    (``spark_partition_id()``, constant within a task and practically
+    free; made nullable so its null test cannot be folded away).  Filter
+    through ``where_fenced`` so the fence stays referenced.
+    """
+    return df.withColumn("_fence", F.nullif(F.spark_partition_id(), F.lit(-1)))
+
+
+def where_fenced(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter a fenced DataFrame and drop the fence column."""
+    return df.where(condition & F.col("_fence").isNotNull()).drop("_fence")
+
+
+def filter_once(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.where(condition)`` with ``df``'s columns computed once, not
+    copied into the filter."""
+    return where_fenced(fence(df), condition)

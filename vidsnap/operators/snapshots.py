@@ -78,7 +78,7 @@ def classify(captures: DataFrame) -> DataFrame:
         .when(J.is_empty_object_text(F.col("data")), F.lit(REASON_EMPTY))
         .when(J.is_json_null(item) | _not_object(item) | sub_bad, F.lit(REASON_BAD_SHAPE))
     )
-    return chosen.withColumn("reject_reason", reason)
+    return J.fence(chosen.withColumn("reject_reason", reason))
 
 
 def payload_columns(item: Column) -> list[Column]:
@@ -158,7 +158,7 @@ def snapshot_rows(captures: DataFrame, manifest: DataFrame, run_date: str | None
         caps = with_day(captures_on(captures, run_date))
     else:
         caps = with_day(captures).where(F.col("day_date").isNotNull())
-    accepted = classify(caps).where(F.col("reject_reason").isNull())
+    accepted = J.where_fenced(classify(caps), F.col("reject_reason").isNull())
     rows = enrich_and_flatten(accepted, manifest, run_date)
     return rows.dropDuplicates() if distinct else rows
 
@@ -172,11 +172,8 @@ def quarantine(captures: DataFrame, run_date: str | None = None) -> DataFrame:
     """Captures of ``run_date`` (or of every day) that cannot become snapshot
     rows: ``capture_id, file_path, share_url, reason``."""
     caps = captures_on(captures, run_date) if run_date is not None else captures
-    return (
-        classify(caps)
-        .where(F.col("reject_reason").isNotNull())
-        .select("capture_id", "file_path", "share_url", F.col("reject_reason").alias("reason"))
-    )
+    rejected = J.where_fenced(classify(caps), F.col("reject_reason").isNotNull())
+    return rejected.select("capture_id", "file_path", "share_url", F.col("reject_reason").alias("reason"))
 
 
 def envelope_snapshots(envelopes: DataFrame, manifest: DataFrame, run_date: str) -> tuple[DataFrame, DataFrame]:
@@ -186,6 +183,6 @@ def envelope_snapshots(envelopes: DataFrame, manifest: DataFrame, run_date: str)
     worklist matching, typing and de-duplication as file captures apply."""
     caps = envelopes.withColumn("day", F.lit(run_date))
     classified = classify(caps)
-    rows = enrich_and_flatten(classified.where(F.col("reject_reason").isNull()), manifest, run_date)
-    rejected = classified.where(F.col("reject_reason").isNotNull()).drop("v", "item", "day")
+    rows = enrich_and_flatten(J.where_fenced(classified, F.col("reject_reason").isNull()), manifest, run_date)
+    rejected = J.where_fenced(classified, F.col("reject_reason").isNotNull()).drop("v", "item", "day")
     return rows.dropDuplicates().select(*SNAPSHOT_COLUMNS), rejected

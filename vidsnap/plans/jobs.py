@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidsnap.functions import dates, ids
+from vidsnap.functions import jsonfuncs as J
 from vidsnap.operators import analytics
 from vidsnap.operators import audits
 from vidsnap.operators import captures as cap
@@ -397,7 +398,7 @@ def ad_post_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Snapshot rows of one day built straight from fetched HTML pages."""
     pages = cap.page_extract(load(spark, data_dir, "page_captures"))
-    envelopes = pages.where((F.col("status") == "ok") & (F.col("scrape_date") == F.lit(run_date)))
+    envelopes = J.filter_once(pages, (F.col("status") == "ok") & (F.col("scrape_date") == F.lit(run_date)))
     rows, _ = snap.envelope_snapshots(envelopes.select("page_id", "share_url", "data"),
                                       load(spark, data_dir, "manifest"), run_date)
     return rows

@@ -29,7 +29,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "vidsnap", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
@@ -37,7 +37,7 @@ def build_session(app_name: str = "vidsnap", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in JOB_SQL_CONF.items():
+    for key, value in {**JOB_SQL_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return prepare(builder.getOrCreate())
 
@@ -48,17 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set by the deployment.  Only a local-mode
     session without the setting gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="vidsnap-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
