@@ -71,7 +71,7 @@ def ad_examples(posts: DataFrame) -> DataFrame:
                        F.coalesce(F.col("music"), F.lit("")))
     return per_post.select(
         "aweme_id", F.col("label_int").cast("double").alias("label"), text.alias("text"),
-        (F.col("verified") == "true").cast("double").alias("verified_f"),
+        F.coalesce((F.col("verified") == "true").cast("double"), F.lit(0.0)).alias("verified_f"),
         F.log1p(F.coalesce(F.col("followers"), F.lit(0)).cast("double")).alias("log_followers"),
         # Held-out fifth chosen by a hash of the post id, stable across runs.
         (F.pmod(F.xxhash64("aweme_id"), F.lit(5)) == 0).alias("held_out"),
