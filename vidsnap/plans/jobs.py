@@ -34,6 +34,13 @@ def post_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_R
     return snap.post_snapshots(load(spark, data_dir, "captures"), load(spark, data_dir, "manifest"), run_date)
 
 
+def post_snapshots_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows of every capture day that is a real date, with the
+    capture ``day``; identical rows collapse within each day.  This is the
+    backfill form of ``post_snapshots``: one plan, one pass over captures."""
+    return snap.snapshot_rows(load(spark, data_dir, "captures"), load(spark, data_dir, "manifest"))
+
+
 def snapshot_quarantine(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Captures of one run day that cannot become snapshot rows, with why."""
     return snap.quarantine(load(spark, data_dir, "captures"), run_date)
