@@ -126,3 +126,10 @@ def filter_once(df: DataFrame, condition: Column) -> DataFrame:
     """``df.where(condition)`` with ``df``'s columns computed once, not
     copied into the filter."""
     return where_fenced(fence(df), condition)
+
+
+def row_digest(*cols: str) -> Column:
+    """32-byte SHA-256 of an unambiguous JSON form of ``cols`` (nulls kept),
+    so distinct counts shuffle a digest instead of whole rows or documents."""
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(text, 256))

@@ -50,10 +50,12 @@ def login_gated_captures(captures: DataFrame) -> DataFrame:
 
 
 def duplicate_captures(captures: DataFrame) -> DataFrame:
-    """Files read more than once, with how many distinct payloads they hold."""
+    """Files read more than once, with how many distinct payloads they hold.
+    Payloads are compared by SHA-256 digest, so the distinct count shuffles
+    32 bytes per capture instead of the document."""
     agg = captures.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct("data").alias("distinct_payloads"),
+        F.countDistinct(F.unhex(F.sha2(F.col("data"), 256))).alias("distinct_payloads"),
         F.min("modified_at").alias("first_at"),
         F.max("modified_at").alias("last_at"),
     )
