@@ -48,8 +48,9 @@ def kind(v: Column) -> Column:
 
 def is_object(v: Column) -> Column:
     """True when the VARIANT holds an object; false for any other value and
-    for absent values."""
-    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
+    for absent values.  Casting to an empty struct succeeds only for
+    objects and copies nothing."""
+    return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
 
 
 def key_count(v: Column) -> Column:

@@ -50,6 +50,9 @@ def _not_object(v: Column) -> Column:
     return v.isNotNull() & ~J.is_json_null(v) & ~J.is_object(v)
 
 
+_SUBS_TYPE = "struct<" + ", ".join(f"{name}: variant" for name in ITEM_SUB_OBJECTS) + ">"
+
+
 def classify(captures: DataFrame) -> DataFrame:
     """Parse each capture once and add ``v`` (VARIANT), ``item`` (the chosen
     post object) and ``reject_reason`` (null when accepted).
@@ -59,26 +62,33 @@ def classify(captures: DataFrame) -> DataFrame:
     not_json, not_object, empty ({}), bad_shape (the chosen value is JSON
     null, a non-object, or one of its known sub-objects is not an object).
     A post missing at both paths is accepted with an empty payload.
+
+    Each intermediate value is its own column, so it is computed once per
+    row.  The result is fenced: filter it with ``jsonfuncs.where_fenced``.
     """
-    parsed = captures.withColumn("v", J.parse(F.col("data")))
     v = F.col("v")
-    page = J.page_item(v)
-    chosen = parsed.withColumn(
-        "item",
-        F.when(F.coalesce(J.key_count(page) > 0, F.lit(False)), page).otherwise(J.api_item(v)),
+    steps = (
+        captures.withColumn("v", J.parse(F.col("data")))
+        .withColumn("_page", J.page_item(v))
+        .withColumn("_page_keys", J.key_count(F.col("_page")))
     )
-    item = F.col("item")
-    item_obj = J.is_object(item)
+    steps = steps.withColumn(
+        "item", F.when(F.coalesce(F.col("_page_keys") > 0, F.lit(False)), F.col("_page")).otherwise(J.api_item(v))
+    )
+    steps = steps.withColumn("_item_obj", J.is_object(F.col("item")))
+    steps = steps.withColumn("_subs", F.when(F.col("_item_obj"), F.try_variant_get(F.col("item"), "$", _SUBS_TYPE)))
     sub_bad = F.lit(False)
     for name in ITEM_SUB_OBJECTS:
-        sub_bad = sub_bad | (item_obj & _not_object(J.get(item, f"$.{name}")))
+        sub_bad = sub_bad | F.coalesce(_not_object(F.col("_subs")[name]), F.lit(False))
+    item = F.col("item")
     reason = (
         F.when(v.isNull(), F.lit(REASON_NOT_JSON))
         .when(~J.starts_object(F.col("data")), F.lit(REASON_NOT_OBJECT))
         .when(J.is_empty_object_text(F.col("data")), F.lit(REASON_EMPTY))
-        .when(J.is_json_null(item) | _not_object(item) | sub_bad, F.lit(REASON_BAD_SHAPE))
+        .when(J.is_json_null(item) | (item.isNotNull() & ~F.col("_item_obj")) | sub_bad, F.lit(REASON_BAD_SHAPE))
     )
-    return J.fence(chosen.withColumn("reject_reason", reason))
+    out = steps.withColumn("reject_reason", reason)
+    return J.fence(out.drop("_page", "_page_keys", "_item_obj", "_subs"))
 
 
 def payload_columns(item: Column) -> list[Column]:
