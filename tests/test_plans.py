@@ -3,7 +3,9 @@ column pruning at the scan."""
 
 import os
 
+from vidsnap.operators import snapshots as snap
 from vidsnap.plans import jobs
+from vidsnap.sources.tables import load
 
 
 def _explain(df, capsys, mode):
@@ -12,7 +14,8 @@ def _explain(df, capsys, mode):
 
 
 def test_snapshot_plan(spark, data_root, capsys):
-    df = jobs.post_snapshots(spark, os.path.join(data_root, "sf0.001"))
+    tables = os.path.join(data_root, "sf0.001")
+    df = snap.post_snapshots(load(spark, tables, "captures"), load(spark, tables, "manifest"), "2024-09-18")
     extended = _explain(df, capsys, "extended")
     optimized = extended.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("parseJson") == 1
@@ -27,3 +30,9 @@ def test_snapshot_plan(spark, data_root, capsys):
 def test_top_posts_limit_runs_before_the_shuffle(spark, data_root, capsys):
     df = jobs.top_posts_weekly(spark, os.path.join(data_root, "sf0.001"))
     assert "WindowGroupLimit" in _explain(df, capsys, "formatted")
+
+
+def test_staged_job_reads_its_staged_copy(spark, data_root, tmp_path, capsys):
+    df = jobs.post_snapshots(spark, os.path.join(data_root, "sf0.001"), output_dir=str(tmp_path))
+    assert "parseJson" not in _explain(df, capsys, "extended")
+    assert (tmp_path / "quarantine").is_dir() and (tmp_path / "classified").is_dir()

@@ -196,3 +196,31 @@ def envelope_snapshots(envelopes: DataFrame, manifest: DataFrame, run_date: str)
     rows = enrich_and_flatten(J.where_fenced(classified, F.col("reject_reason").isNull()), manifest, run_date)
     rejected = J.where_fenced(classified, F.col("reject_reason").isNotNull()).drop("v", "item", "day")
     return rows.dropDuplicates().select(*SNAPSHOT_COLUMNS), rejected
+
+
+def stage_frame(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and return it read back, cutting its lineage: later
+    readers share one computation and a lost executor re-reads files instead
+    of recomputing the plan."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def snapshots_with_quarantine(spark, captures: DataFrame, manifest: DataFrame, run_date: str,
+                              work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Snapshot rows and rejected captures of one day from one parse.
+
+    The day's classified captures are staged under ``work_dir/classified``;
+    the rejects are written to ``work_dir/quarantine``.  Returns the
+    (lazy) snapshot rows and the quarantine as read back."""
+    import os
+
+    classified = classify(with_day(captures_on(captures, run_date))).drop("_fence")
+    staged = stage_frame(classified, os.path.join(work_dir, "classified"))
+    rejected = staged.where(F.col("reject_reason").isNotNull()).select(
+        "capture_id", "file_path", "share_url", F.col("reject_reason").alias("reason"))
+    quarantine_path = os.path.join(work_dir, "quarantine")
+    rejected.write.mode("overwrite").parquet(quarantine_path)
+    accepted = staged.where(F.col("reject_reason").isNull())
+    rows = enrich_and_flatten(accepted, manifest, run_date).dropDuplicates().select(*SNAPSHOT_COLUMNS)
+    return rows, spark.read.parquet(quarantine_path)

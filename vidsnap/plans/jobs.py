@@ -8,6 +8,7 @@ the documented defaults of each job.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,18 @@ from vidsnap.sources.tables import load
 DEFAULT_RUN_DATE = "2024-09-18"
 
 
-def post_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Typed, de-duplicated 36-column snapshot rows of one run day."""
-    return snap.post_snapshots(load(spark, data_dir, "captures"), load(spark, data_dir, "manifest"), run_date)
+def post_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                   output_dir: str | None = None) -> DataFrame:
+    """Typed, de-duplicated 36-column snapshot rows of one run day.
+
+    The day's captures are parsed and classified once and staged under
+    ``output_dir`` (a fresh folder by default); rejected captures are written
+    to ``output_dir/quarantine`` with their reason and the snapshot rows are
+    built from the staged accepted captures."""
+    out = output_dir or scratch_dir(spark, "post-snapshots")
+    rows, _ = snap.snapshots_with_quarantine(spark, load(spark, data_dir, "captures"),
+                                             load(spark, data_dir, "manifest"), run_date, out)
+    return rows
 
 
 def post_snapshots_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +108,15 @@ def manifest_last_wins(spark: SparkSession, data_dir: str, run_date: str = DEFAU
                          "first_seen_date", "create_time", "rescrape_3d", "rescrape_7d")
 
 
-def manifest_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every worklist row typed leniently, unusable rows marked with a reason."""
-    return wl.typed(load(spark, data_dir, "manifest"))
+def manifest_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every worklist row typed leniently, unusable rows marked with a
+    reason.  Usable rows are written to ``output_dir/accepted`` and the
+    others, with their reason, to ``output_dir/rejected``."""
+    out = output_dir or scratch_dir(spark, "manifest-load")
+    staged = snap.stage_frame(wl.typed(load(spark, data_dir, "manifest")), os.path.join(out, "typed"))
+    staged.where(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(os.path.join(out, "accepted"))
+    staged.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(out, "rejected"))
+    return staged
 
 
 def post_id_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +168,18 @@ def never_captured_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- captured pages, API responses and media -------------------------------
 
-def page_capture_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetched pages screened and turned into envelope data with a status."""
-    return cap.page_extract(load(spark, data_dir, "page_captures"))
+def page_capture_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fetched pages screened and turned into envelope data with a status.
+    Pages are screened once and staged; accepted pages are written as
+    envelopes ``(scrape_date, share_url, data)`` to ``output_dir/envelopes``
+    and rejected ones with their status to ``output_dir/rejected``."""
+    out = output_dir or scratch_dir(spark, "page-extract")
+    staged = snap.stage_frame(cap.page_extract(load(spark, data_dir, "page_captures")), os.path.join(out, "screened"))
+    staged.where(F.col("status") == "ok").select("scrape_date", "share_url", "data").write.mode("overwrite").parquet(
+        os.path.join(out, "envelopes"))
+    staged.where(F.col("status") != "ok").select("page_id", "share_url", "scrape_date", "status").write.mode(
+        "overwrite").parquet(os.path.join(out, "rejected"))
+    return staged
 
 
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,10 +427,17 @@ def ad_post_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.ad_post_classifier(load(spark, data_dir, "loaded_posts"))
 
 
-def page_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Snapshot rows of one day built straight from fetched HTML pages."""
-    pages = cap.page_extract(load(spark, data_dir, "page_captures"))
-    envelopes = J.filter_once(pages, (F.col("status") == "ok") & (F.col("scrape_date") == F.lit(run_date)))
-    rows, _ = snap.envelope_snapshots(envelopes.select("page_id", "share_url", "data"),
-                                      load(spark, data_dir, "manifest"), run_date)
+def page_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                   output_dir: str | None = None) -> DataFrame:
+    """Snapshot rows of one day built straight from fetched HTML pages.
+    Screened pages (rejected ones with their status) are kept under
+    ``output_dir`` as by ``page_capture_extract``; envelopes that cannot
+    become rows go to ``output_dir/quarantine`` with their reason."""
+    out = output_dir or scratch_dir(spark, "page-snapshots")
+    pages = page_capture_extract(spark, data_dir, out)
+    envelopes = pages.where((F.col("status") == "ok") & (F.col("scrape_date") == F.lit(run_date)))
+    rows, rejected = snap.envelope_snapshots(envelopes.select("page_id", "share_url", "data"),
+                                             load(spark, data_dir, "manifest"), run_date)
+    rejected.select("page_id", "share_url", F.col("reject_reason").alias("reason")).write.mode("overwrite").parquet(
+        os.path.join(out, "quarantine"))
     return rows
