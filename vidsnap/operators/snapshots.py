@@ -215,7 +215,8 @@ def snapshots_with_quarantine(spark, captures: DataFrame, manifest: DataFrame, r
     (lazy) snapshot rows and the quarantine as read back."""
     import os
 
-    classified = classify(with_day(captures_on(captures, run_date))).drop("_fence")
+    classified = classify(with_day(captures_on(captures, run_date))).select(
+        "capture_id", "file_path", "share_url", "day", "item", "reject_reason")
     staged = stage_frame(classified, os.path.join(work_dir, "classified"))
     rejected = staged.where(F.col("reject_reason").isNotNull()).select(
         "capture_id", "file_path", "share_url", F.col("reject_reason").alias("reason"))
