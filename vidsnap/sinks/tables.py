@@ -120,19 +120,36 @@ def replace_week(spark: SparkSession, path: str, week_rows: DataFrame, week: str
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def load_table(spark: SparkSession, rows: DataFrame, path: str, mode: str) -> None:
-    """Load rows into a table in ``append``, ``overwrite`` or ``empty``
-    (write only into an empty or absent table) mode."""
-    if mode == "append":
-        append_weekly(rows, path)
-    elif mode == "overwrite":
-        rows.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").partitionBy("period_web").parquet(path)
-    elif mode == "empty":
-        if table_exists(spark, path) and not read_weekly(spark, path).isEmpty():
-            raise TargetNotEmpty(f"table at {path} already holds rows")
-        rows.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").partitionBy("period_web").parquet(path)
-    else:
+LOAD_FORMATS = ("parquet", "csv", "json")
+
+
+def load_table(spark: SparkSession, rows: DataFrame, path: str, mode: str, fmt: str = "parquet") -> None:
+    """Load snapshot rows into a table partitioned by week in ``append``,
+    ``overwrite`` or ``empty`` (write only into an empty or absent table)
+    mode, as Parquet, CSV (with header) or JSON lines."""
+    if fmt not in LOAD_FORMATS:
+        raise ValueError(f"unsupported load format {fmt!r}")
+    if mode not in ("append", "overwrite", "empty"):
         raise ValueError(f"unknown load mode {mode!r}")
+    if mode == "empty" and _has_rows(spark, path, fmt):
+        raise TargetNotEmpty(f"table at {path} already holds rows")
+    writer = rows.select(*SNAPSHOT_COLUMNS).write.mode("append" if mode == "append" else "overwrite")
+    writer = writer.partitionBy("period_web").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.save(path)
+
+
+def _has_rows(spark: SparkSession, path: str, fmt: str) -> bool:
+    if fmt == "parquet":
+        return table_exists(spark, path) and not read_weekly(spark, path).isEmpty()
+    try:
+        reader = spark.read.schema(SNAPSHOT_SCHEMA).format(fmt)
+        if fmt == "csv":
+            reader = reader.option("header", True)
+        return not reader.load(path).isEmpty()
+    except AnalysisException:
+        return False
 
 
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
