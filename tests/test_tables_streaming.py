@@ -123,3 +123,26 @@ def test_incremental_ingest_resumes_without_repeats(spark, tmp_path):
     assert after_first == 1
     assert sorted(((r["job_date"] is not None, r["share_url"]) for r in got.collect()), key=repr) == [
         (False, "https://x.example/video/1"), (True, "https://x.example/video/1")]
+
+
+def test_stream_aggregates_survive_a_restart(spark, tmp_path):
+    source = str(tmp_path / "src")
+    audit_out, audit_cp = str(tmp_path / "audit"), str(tmp_path / "audit_cp")
+    trend_out, trend_cp = str(tmp_path / "trend"), str(tmp_path / "trend_cp")
+    gated = json.dumps({"__DEFAULT_SCOPE__": {"webapp.video-detail": {"itemInfo": {"itemStruct": {"serverABVersions": 1, "desc": "#a"}}}}})
+    _caps(spark, [(1, "2024-09-18", "1", 0, DOC), (2, "2024-09-18", "2", 30, gated), (3, "2024-09-19", "3", 0, "{")]
+          ).write.parquet(os.path.join(source, "part-a"))
+
+    def run():
+        audit = streaming.streaming_payload_audit(spark, "", audit_out, audit_cp, source=os.path.join(source, "*"))
+        trend = streaming.streaming_hashtag_trends(spark, "", trend_out, trend_cp, source=os.path.join(source, "*"))
+        return ({(str(r["day"]), r["kind"]): r["captures"] for r in audit.collect()},
+                {(r["window_start"].hour, r["tag"]): r["captures"] for r in trend.collect()})
+
+    run()
+    # A late row for an earlier day and hour arrives after the first run.
+    _caps(spark, [(4, "2024-09-18", "4", -600, DOC), (5, "2024-09-18", "1", 1, DOC)]).write.parquet(os.path.join(source, "part-b"))
+    run()
+    audit, trend = run()
+    assert audit == {("2024-09-18", "other"): 3, ("2024-09-18", "login_gated"): 1, ("2024-09-19", "unreadable"): 1}
+    assert trend == {(12, "a"): 3, (12, "b"): 2, (2, "a"): 1, (2, "b"): 1}
