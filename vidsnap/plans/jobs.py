@@ -441,3 +441,15 @@ def page_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_R
     rejected.select("page_id", "share_url", F.col("reject_reason").alias("reason")).write.mode("overwrite").parquet(
         os.path.join(out, "quarantine"))
     return rows
+
+
+def author_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follower count per author and week and its change since the
+    author's previous counted week."""
+    return analytics.author_weekly_growth(load(spark, data_dir, "loaded_posts"))
+
+
+def region_capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and job date: due URLs, captured URLs and hours from the
+    job date's midnight to their first capture write."""
+    return wl.capture_latency(load(spark, data_dir, "manifest"), load(spark, data_dir, "captures"))
