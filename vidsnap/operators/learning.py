@@ -1,7 +1,7 @@
 """Models learned from the weekly snapshot table with Spark ML.
 
 Features are built with DataFrame aggregations and fitted with distributed
-estimators; nothing is collected to the driver.
+estimators; only the training share of ads reaches Spark's driver.
 """
 
 from __future__ import annotations
