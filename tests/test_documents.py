@@ -91,3 +91,9 @@ def test_ad_classifier_scores_every_labelled_post(spark, data_root):
     accuracy = held.agg(F.avg((F.col("is_ads") == F.col("predicted_ad")).cast("double"))).first()[0]
     majority = held.agg(F.avg((~F.col("is_ads")).cast("double"))).first()[0]
     assert accuracy >= majority - 0.05
+
+
+def test_normalize_writes_null_for_a_missing_document(spark):
+    caps = spark.createDataFrame([(1, None), (2, "{ }")], "capture_id long, data string")
+    got = {r["capture_id"]: r["normalized"] for r in documents.json_normalize(caps).collect()}
+    assert got == {1: "null", 2: "{}"}
