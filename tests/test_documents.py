@@ -22,6 +22,7 @@ def _captures(spark, docs):
 
 
 ODD_DOCS = ['{"b": 1, "a": [1, 2.50, "x"], "c": null}', '{"a": 1, "a": 2}', "[]", "null", "", "{",
+            '{"a": 1} trailing', '{"a": 1}, 2', "  7  ",
             '[{"k": 1}, 2, "s", {"z": {"y": 1}, "a": 0}]', '"{not an object}"', '{"t": "\\u00e9\\ud83d\\ude00"}']
 
 

@@ -15,8 +15,13 @@ _JSON_WS = "[ \\t\\n\\r]*"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON document, null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON document, null when it is not valid JSON.
+
+    ``try_parse_json`` stops after the first complete value and ignores what
+    follows, so the text is also required to be exactly one element when
+    wrapped in brackets (a streaming check that builds nothing)."""
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(single, F.try_parse_json(text))
 
 
 def starts_object(text: Column) -> Column:
