@@ -10,9 +10,9 @@ from vidsnap.operators import snapshots as snap
 from vidsnap.schemas import PAYLOAD_COLUMNS
 
 
-def payload_class(data: Column) -> Column:
-    """unreadable, login_gated, unavailable or other, first that applies."""
-    v = J.parse(data)
+def payload_class(v: Column) -> Column:
+    """unreadable, login_gated, unavailable or other, first that applies,
+    for a parsed document ``v``."""
     return (
         F.when(v.isNull(), F.lit("unreadable"))
         .when(J.login_gated(v), F.lit("login_gated"))
@@ -22,12 +22,11 @@ def payload_class(data: Column) -> Column:
 
 
 def classified(captures: DataFrame) -> DataFrame:
-    """Captures with a real folder day, each with its payload ``kind``."""
-    return (
-        snap.with_day(captures)
-        .where(F.col("day_date").isNotNull())
-        .withColumn("kind", payload_class(F.col("data")))
-    )
+    """Captures with a real folder day, each with its payload ``kind``
+    (fenced: filter with ``jsonfuncs.where_fenced``)."""
+    rows = snap.with_day(captures).where(F.col("day_date").isNotNull())
+    kinds = rows.withColumn("_v", J.parse(F.col("data"))).withColumn("kind", payload_class(F.col("_v")))
+    return J.fence(kinds.drop("_v"))
 
 
 def payload_audit(captures: DataFrame) -> DataFrame:
@@ -39,13 +38,14 @@ def payload_audit(captures: DataFrame) -> DataFrame:
 
 def unavailable_posts(captures: DataFrame) -> DataFrame:
     """Distinct (day, post id) whose capture says the post is unavailable."""
-    rows = classified(captures).where(F.col("kind") == "unavailable")
+    rows = J.where_fenced(classified(captures), F.col("kind") == "unavailable")
     return rows.select(F.col("day_date").alias("day"), ids.file_stem(F.col("file_path")).alias("post_id")).distinct()
 
 
 def login_gated_captures(captures: DataFrame) -> DataFrame:
     """Captures whose page-shape post object carries the login key."""
-    gated = captures.where(J.login_gated(J.parse(F.col("data"))))
+    parsed = J.fence(captures.withColumn("_v", J.parse(F.col("data"))))
+    gated = J.where_fenced(parsed, J.login_gated(F.col("_v")))
     return gated.select("capture_id", "file_path", "share_url", ids.file_stem(F.col("file_path")).alias("post_id"))
 
 
