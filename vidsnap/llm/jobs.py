@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load
-from . import language, quality
+from . import language, quality, secrets, toxicity
 from .sampling import fold
 
 
@@ -23,3 +23,23 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language.identifier(docs, model)
     return (docs.select("doc_id", (fold(4) == 2).alias("held_out"), found("text").alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of two of
+    three folds."""
+    docs = load(spark, data_dir, "documents")
+    labels = load(spark, data_dir, "labels").filter(fold(3) != 1).select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", (fold(3) == 1).alias("held_out"), toxicity.scorer(docs, model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= model.threshold).cast("int"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets in every document."""
+    joined = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    count = lambda kind: F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+    return secrets.scan(load(spark, data_dir, "documents")).select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(of_kind("assign", "access", "hex")), 256).alias("base_sha256"),
+        joined("spans").alias("spans"))
