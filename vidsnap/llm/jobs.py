@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import scratch_dir
 from ..sources.tables import load
-from . import language, quality, secrets, toxicity
+from . import language, packing, quality, secrets, toxicity, training_order, url_filter
 from .sampling import fold
 
 
@@ -43,3 +46,25 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.scan(load(spark, data_dir, "documents")).select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(of_kind("assign", "access", "hex")), 256).alias("base_sha256"),
         joined("spans").alias("spans"))
+
+
+#: URL rules by host and beginning of the path.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+#: Parts of host names that put a host on the block list.
+UNWANTED_HOSTS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's URL by rules and a host block list."""
+    pages = load(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES, F.col("host").rlike(rf"(^|[.-])({'|'.join(UNWANTED_HOSTS)})([.-]|$)")).drop("url")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences beside related ones."""
+    return packing.pack(load(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as binary token shards in training order."""
+    return training_order.materialise(load(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], scratch_dir(spark, "training-shards"))
