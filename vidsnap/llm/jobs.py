@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 from ..sources.tables import load
-from . import language, packing, quality, secrets, toxicity, training_order, url_filter
+from . import language, near_duplicates, packing, quality, secrets, toxicity, training_order, url_filter
 from .sampling import fold
 
 
@@ -68,3 +68,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary token shards in training order."""
     return training_order.materialise(load(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], scratch_dir(spark, "training-shards"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their five-word shingles."""
+    return near_duplicates.group(load(spark, data_dir, "documents"))
