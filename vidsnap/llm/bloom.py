@@ -27,7 +27,7 @@ class Bloom:
 
 def bits(keys: np.ndarray, size: int, hashes: int) -> list[np.ndarray]:
     """The positions of each key: two hashes, combined ``hashes`` times."""
-    first = keys.astype(np.int64).view(np.uint64)
+    first = keys.view(np.uint64)
     second = mixed(first) | np.uint64(1)
     return [mixed(first + np.uint64(i) * second) % np.uint64(size) for i in range(hashes)]
 

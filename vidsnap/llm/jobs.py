@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 from ..sources.tables import load
-from . import language, near_duplicates, packing, quality, secrets, toxicity, training_order, url_filter
+from . import language, near_duplicates, packing, quality, repeated_text, secrets, toxicity, training_order, url_filter
 from .sampling import fold
 
 
@@ -73,3 +73,10 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share four fifths of their five-word shingles."""
     return near_duplicates.group(load(spark, data_dir, "documents"))
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove 200-byte strings that occur more than once in the corpus."""
+    kept = repeated_text.remove_repeats(load(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
