@@ -50,3 +50,16 @@ def build_bloom(keys: DataFrame, count: int, bits_per_key: int) -> Bloom:
     found = keys.select("hash").mapInArrow(words, "word bigint, value bigint").groupBy("word").agg(F.bit_or("value").alias("value")).toArrow()
     out[found["word"].to_numpy()] = found["value"].to_numpy().view(np.uint64)
     return Bloom(out, hashes)
+
+
+def without(rows: DataFrame, ids: DataFrame, key: str = "doc_id", sharp: int = 12_000_000) -> DataFrame:
+    """``rows`` whose ``key`` is not among ``ids`` (a column of that name).
+
+    A filter of bounded size lets most rows pass at once; only those that may be
+    among ``ids`` take part in the join that decides.
+    """
+    found = build_bloom(ids.select(F.col(key).alias("hash")), min(ids.count(), sharp), 10)
+    shared = rows.sparkSession.sparkContext.broadcast(found)
+    maybe = F.arrow_udf(lambda keys: pa.array(shared.value.admits(keys.fill_null(0).to_numpy(zero_copy_only=False))), "boolean")
+    marked = rows.withColumn("_maybe", maybe(F.col(key)))
+    return marked.filter("NOT _maybe").unionByName(marked.filter("_maybe").join(ids.select(key), key, "left_anti")).select(rows.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 from ..sources.tables import load
-from . import language, near_duplicates, packing, quality, repeated_text, secrets, toxicity, training_order, url_filter
+from . import decontamination, language, near_duplicates, packing, quality, repeated_text, secrets, toxicity, training_order, url_filter
 from .sampling import fold
 
 
@@ -80,3 +80,8 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = repeated_text.remove_repeats(load(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the benchmark items that documents contain or paraphrase."""
+    return decontamination.search(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
