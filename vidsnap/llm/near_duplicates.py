@@ -110,12 +110,31 @@ def _may_link(percent: int) -> Column:
             & (F.least(x["n"] - x["position"], y["n"] - y["position"]) >= need) & (x["n"] + y["n"] - apart >= 2 * need))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int, work: Workspace, name: str) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough.
+
+    Sets are made anew for the documents in question, which a Bloom filter of
+    bounded size picks out; the joins drop the few others it admits.
+    """
+    nodes = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash"))).distinct()
+    shared = docs.sparkSession.sparkContext.broadcast(build_bloom(nodes, min(nodes.count(), SHARP_FILTER), 10))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").cast(pa.int64())
+            batch = batch.filter(pa.array(shared.value.admits(ids.fill_null(0).to_numpy())))
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array([s.view(np.int64) for s in ngram_sets(part.column("text"), size)], pa.list_(pa.int64()))],
+                                                 names=["node", "grams"])
+
+    sets = work.save(docs.select("doc_id", "text").mapInArrow(cut, "node bigint, grams array<bigint>"), f"{name}-sets")
     left, right = (sets.select(F.col("node").alias(side), F.col("grams").alias(f"grams_{side}")) for side in "ab")
     both = pairs.join(left, "a").join(right, "b")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    return both.filter(100 * shared >= percent * (F.size("grams_a") + F.size("grams_b") - shared)).select("a", "b")
+    common = F.size(F.array_intersect("grams_a", "grams_b"))
+    links = work.save(both.filter(100 * common >= percent * (F.size("grams_a") + F.size("grams_b") - common)).select("a", "b"), f"{name}-links")
+    work.drop(f"{name}-sets")
+    return links
 
 
 def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -133,7 +152,8 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
     # n-grams that stand in the prefixes of at least two different sets
     grams = filled.select("set_hash", F.explode("prefix").alias("gram"))
-    repeated = grams.groupBy("gram").agg(F.min("set_hash").alias("least"), F.max("set_hash").alias("most"), F.count("*").alias("df")).filter("least <> most").select("gram", "df")
+    repeated = work.save(grams.groupBy("gram").agg(F.min("set_hash").alias("least"), F.max("set_hash").alias("most"), F.count("*").alias("df"))
+                         .filter("least <> most").select("gram", "df"), "repeated")
     placed = filled.select("set_hash", "n", F.posexplode("prefix").alias("position", "gram"))
     entries = placed.join(repeated, "gram").dropDuplicates(["gram", "set_hash"]).join(nodes, "set_hash").select("gram", "df", "node", "n", "position")
     entries = work.save(entries, "entries")
@@ -142,13 +162,13 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     central = entries.groupBy("node").agg((F.sum(F.least("df", F.lit(50))) / F.first("n")).alias("shared"))
     bins = filled.join(central.select(F.col("node").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("node"), "bins")
     entries = work.save(entries.join(central, "node").join(bins, "node").select("gram", "shared", F.struct("node", "n", "position", "bins").alias("x")), "described")
+    work.drop("repeated", "entries")
     hubs = entries.groupBy("gram").agg(F.max(F.struct("shared", F.col("x.node").alias("node"))).alias("hub")).select("gram", "hub.node")
     hubs = work.save(hubs.join(entries, "gram").filter("x.node = node").select("gram", F.col("x").alias("y")), "hubs")
     ordered = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
     first = work.save(entries.join(hubs, "gram").filter("x.node <> y.node").filter(_may_link(percent)).select(*ordered).distinct(), "first-pairs")
 
-    sets = work.save(_full_sets(docs, entries.select(F.col("x.node").alias("node")).distinct(), size), "sets")
-    links = work.save(_linked(first, sets, percent), "first-links")
+    links = _linked(first, docs, size, percent, work, "first")
     joined = work.save(components(links, work, "first"), "first-components")
 
     # what may still link lies in different components
@@ -159,29 +179,9 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     second = (apart.select("gram", "x", "cx", (F.col("cx") == F.col("main")).alias("in_main")).join(others, "gram")
               .filter((F.col("cx") != F.col("cy")) & (F.col("in_main") | (F.col("x.node") < F.col("y.node")))).filter(_may_link(percent)).select(*ordered).distinct())
     second = work.save(second.join(first, ["a", "b"], "left_anti"), "second-pairs")
-    links = links.unionByName(_linked(second, sets, percent))
+    links = links.unionByName(_linked(second, docs, size, percent, work, "second"))
     final = work.save(components(links, work, "second"), "components")
 
     found = nodes.join(final, "node", "left").select("set_hash", F.coalesce("component", "node").alias("component"))
     return (rows.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("set_hash")).alias("set_hash")).join(found, "set_hash", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")))
-
-
-def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """The whole n-gram sets of the given documents.
-
-    A Bloom filter of bounded size drops most other texts before the join.
-    """
-    wanted = build_bloom(nodes.select(F.col("node").alias("hash")), min(nodes.count(), SHARP_FILTER), 10)
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").cast(pa.int64())
-            batch = batch.filter(pa.array(shared.value.admits(ids.fill_null(0).to_numpy())))
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array([s.view(np.int64) for s in ngram_sets(part.column("text"), size)], pa.list_(pa.int64()))],
-                                                 names=["node", "grams"])
-
-    return docs.select("doc_id", "text").mapInArrow(cut, "node bigint, grams array<bigint>").join(nodes, "node", "left_semi")

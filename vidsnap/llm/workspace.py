@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_dir
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed_at_once(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of queries run inside go when each query ends, not when
+    Spark's driver next collects its garbage."""
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
 class Workspace:
     """A new folder under the shared checkpoint folder for one run.
 
@@ -24,7 +42,8 @@ class Workspace:
         if name in self._saved:
             raise ValueError(f"{name} is already written")
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        with shuffles_removed_at_once(self.spark):
+            df.write.parquet(path)
         self._saved.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
