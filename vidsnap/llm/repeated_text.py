@@ -123,6 +123,7 @@ def repeated_spans(docs: DataFrame, length: int, batches: int, work: Workspace)
 
     # window by window, for one segment of each undecided content
     of_row = _admitted(chosen.select(F.col("row").alias("hash")))
+    exact = _admitted(chosen.select(F.xxhash64("content", "row", "start").alias("hash")))
     wanted = _shared_filter(chosen.select(F.col("content").alias("hash")))
 
     def hash_windows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,10 +140,11 @@ def repeated_spans(docs: DataFrame, length: int, batches: int, work: Workspace)
                                                   pa.array(found.content[keep].view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes))],
                                                  names=["row", "start", "content", "hashes"])
 
-    hashed = docs.filter(of_row("row")).mapInArrow(hash_windows, "row bigint, start bigint, content bigint, hashes array<bigint>")
+    hashed = (docs.filter(of_row("row")).mapInArrow(hash_windows, "row bigint, start bigint, content bigint, hashes array<bigint>")
+              .filter(exact(F.xxhash64("content", "row", "start"))))
     hashed = work.save(hashed.join(chosen, ["content", "row", "start"], "left_semi").dropDuplicates(["content"]).select("content", "hashes"), "windows")
     each = hashed.select("content", F.posexplode("hashes").alias("i", "window"))
-    twice = each.groupBy("window").agg(F.min("content").alias("least"), F.max("content").alias("most")).filter("least <> most").select("window")
+    twice = work.save(each.groupBy("window").agg(F.min("content").alias("least"), F.max("content").alias("most")).filter("least <> most").select("window"), "twice")
     some = each.join(twice, "window").groupBy("content").agg(F.sort_array(F.collect_list("i")).alias("at"))
 
     single = classes.filter("n = 1").join(some, "content").select(
