@@ -4,12 +4,14 @@
 
 ``job`` is a function of ``vidsnap.plans.jobs``, ``vidsnap.plans.daily``,
 ``vidsnap.plans.tables`` or ``vidsnap.streaming.jobs``; extra ``name=value``
-pairs are passed as keyword parameters (text).  Jobs that change a table
+pairs are passed as keyword parameters, numbers where the job takes numbers.
+The exit code is 1 when a run reports a failed stage.  Jobs that change a table
 take its path as a parameter, e.g. ``table_path=...``.
 """
 
 from __future__ import annotations
 
+import inspect
 import sys
 
 from vidsnap.plans import daily, jobs, tables
@@ -25,6 +27,14 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def typed(fn, params: dict[str, str]) -> dict[str, object]:
+    """Parameter texts converted to the types of the job's defaults."""
+    kinds = {"int": int, "float": float, "bool": lambda text: text.lower() in ("1", "true", "yes")}
+    known = inspect.signature(fn).parameters
+    return {name: kinds.get(str(known[name].annotation).split(" ")[0], str)(text) if name in known else text
+            for name, text in params.items()}
+
+
 def main(argv: list[str]) -> int:
     if len(argv) < 3:
         print(__doc__)
@@ -32,11 +42,16 @@ def main(argv: list[str]) -> int:
     name, data_dir, output = argv[:3]
     params = dict(arg.split("=", 1) for arg in argv[3:])
     spark = build_session(f"vidsnap-{name}")
-    result = find_job(name)(spark, data_dir, **params)
+    job = find_job(name)
+    result = job(spark, data_dir, **typed(job, params))
+    failed = getattr(result, "failed_stage", None)
+    if failed:
+        print(f"{name} failed at {failed}: {result.error}", file=sys.stderr)
     if hasattr(result, "table"):
         result = result.table
-    result.write.mode("overwrite").parquet(output)
-    return 0
+    if result is not None:
+        result.write.mode("overwrite").parquet(output)
+    return 1 if failed else 0
 
 
 if __name__ == "__main__":

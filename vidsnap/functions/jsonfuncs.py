@@ -19,8 +19,10 @@ def parse(text: Column) -> Column:
 
     ``try_parse_json`` stops after the first complete value and ignores what
     follows, so the text is also required to be exactly one element when
-    wrapped in brackets (a streaming check that builds nothing)."""
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    wrapped in brackets, and one member when wrapped in braces (streaming
+    checks that build nothing).  A stray closing mark can't end both."""
+    single = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1)
     return F.when(single, F.try_parse_json(text))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidsnap.functions import dates, ids, jsonfuncs as J
+from vidsnap.functions.text import strip_ws_or_null
 from vidsnap.operators import snapshots as snap
 from vidsnap.schemas import PAYLOAD_COLUMNS
 
@@ -101,3 +102,18 @@ def region_daily_summary(snapshot_rows_with_day: DataFrame) -> DataFrame:
         F.count_if(empty).alias("empty_payload"),
         F.count_if(F.col("aweme_id").isNull()).alias("unmatched"),
     )
+
+
+def first_capture_gap(manifest: DataFrame, captures: DataFrame) -> DataFrame:
+    """Per post with a valid first sighting: that day, the first day with a
+    usable capture, and the days between.  Usable means readable, neither gated
+    nor unavailable, and with at least one field of the post."""
+    seen = manifest.select(ids.post_id(strip_ws_or_null(F.col("share_url"))).alias("post_id"),
+                           dates.strict_date(F.col("first_seen_date")).alias("day"))
+    seen = seen.where("post_id IS NOT NULL AND day IS NOT NULL").groupBy("post_id").agg(F.min("day").alias("first_seen"))
+    days = snap.with_day(captures).where(F.col("day_date").isNotNull())
+    usable = F.col("reject_reason").isNull() & (payload_class(F.col("v")) == "other") & (J.key_count(F.col("item")) > 0)
+    first = J.where_fenced(snap.classify(days), usable).select(ids.file_stem(F.col("file_path")).alias("post_id"), "day_date")
+    first = first.groupBy("post_id").agg(F.min("day_date").alias("first_capture"))
+    return seen.join(first, "post_id", "left").select(
+        "post_id", "first_seen", "first_capture", F.datediff("first_capture", "first_seen").alias("gap_days"))

@@ -71,7 +71,7 @@ def prefix_objects(storage: DataFrame, prefix: str, extension: str) -> DataFrame
     name = F.substring_index(F.col("path"), "/", -1)
     return _under(storage, prefix).where(
         F.col("path").endswith(extension) & (F.col("length") > 0) & ~name.startswith("_")
-    ).select("path", "length", "modified_at")
+    ).select("path", "length", "modified_at").orderBy("path")
 
 
 def latest_object(storage: DataFrame, prefix: str) -> DataFrame:

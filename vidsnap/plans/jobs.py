@@ -453,3 +453,13 @@ def region_capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and job date: due URLs, captured URLs and hours from the
     job date's midnight to their first capture write."""
     return wl.capture_latency(load(spark, data_dir, "manifest"), load(spark, data_dir, "captures"))
+
+
+def weekly_region_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and likes of distinct posts per week and region."""
+    return analytics.weekly_region_engagement(load(spark, data_dir, "loaded_posts"))
+
+
+def post_first_capture_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between each post's first sighting and its first usable capture."""
+    return audits.first_capture_gap(load(spark, data_dir, "manifest"), load(spark, data_dir, "captures"))

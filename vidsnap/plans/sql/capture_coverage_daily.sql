@@ -11,7 +11,11 @@ WITH d AS (
       'raw/' || strftime(date_trunc('week', k.job_date), '%Y-%m-%d') || '/' || strftime(k.job_date, '%Y-%m-%d')
       || '/raw_data/' || k.post_id || '.json') AS captured FROM k
 )
-SELECT job_date, count(*)::BIGINT AS due, count(*) FILTER (WHERE captured)::BIGINT AS captured,
-       (count(*) - count(*) FILTER (WHERE captured))::BIGINT AS pending,
-       (count(*) FILTER (WHERE captured))::DOUBLE / count(*) AS coverage
-FROM c GROUP BY job_date
+, days AS (
+  SELECT DISTINCT try_strptime(job_date, '%Y-%m-%d')::DATE AS job_date FROM manifest
+  WHERE regexp_full_match(job_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(job_date, '%Y-%m-%d') IS NOT NULL
+)
+SELECT job_date, count(url_key)::BIGINT AS due, count(*) FILTER (WHERE captured)::BIGINT AS captured,
+       (count(url_key) - count(*) FILTER (WHERE captured))::BIGINT AS pending,
+       (count(*) FILTER (WHERE captured))::DOUBLE / nullif(count(url_key), 0) AS coverage
+FROM days LEFT JOIN c USING (job_date) GROUP BY job_date

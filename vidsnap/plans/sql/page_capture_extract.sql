@@ -1,11 +1,11 @@
 -- Fetched pages screened: status, embedded JSON and login flag.
 WITH p AS (
   SELECT page_id, share_url, strftime(fetched_at, '%Y-%m-%d') AS scrape_date, html,
-    regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g') AS uncommented
+    list_filter(regexp_extract_all(html, '(?s)<!--.*?(?:-->|\z)|(<(?i:script)\b[^>]*?\s(?i:id)\s*=\s*(?:(?:"__UNIVERSAL_DATA_FOR_REHYDRATION__"|''__UNIVERSAL_DATA_FOR_REHYDRATION__'')[^>]*|__UNIVERSAL_DATA_FOR_REHYDRATION__(?:[\s/][^>]*)?)>.*?</(?i:script)\s*>)|<(?i:script)\b[^>]*>.*?</(?i:script)\s*>', 1), x -> x <> '')[1] AS script
   FROM page_captures
 ), s AS (
-  SELECT *, regexp_matches(uncommented, '(?s)<(?i:script)\b[^>]*?\s(?i:id)\s*=\s*(?:(?:"__UNIVERSAL_DATA_FOR_REHYDRATION__"|''__UNIVERSAL_DATA_FOR_REHYDRATION__'')[^>]*|__UNIVERSAL_DATA_FOR_REHYDRATION__(?:[\s/][^>]*)?)>.*?</(?i:script)\s*>') AS has_script,
-    regexp_replace(regexp_extract(uncommented, '(?s)<(?i:script)\b[^>]*?\s(?i:id)\s*=\s*(?:(?:"__UNIVERSAL_DATA_FOR_REHYDRATION__"|''__UNIVERSAL_DATA_FOR_REHYDRATION__'')[^>]*|__UNIVERSAL_DATA_FOR_REHYDRATION__(?:[\s/][^>]*)?)>(.*?)</(?i:script)\s*>', 1),
+  SELECT *, script IS NOT NULL AS has_script,
+    regexp_replace(regexp_extract(script, '(?s)<(?i:script)\b[^>]*?\s(?i:id)\s*=\s*(?:(?:"__UNIVERSAL_DATA_FOR_REHYDRATION__"|''__UNIVERSAL_DATA_FOR_REHYDRATION__'')[^>]*|__UNIVERSAL_DATA_FOR_REHYDRATION__(?:[\s/][^>]*)?)>(.*?)</(?i:script)\s*>', 1),
       '^[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g') AS body
   FROM p
 ), st AS (

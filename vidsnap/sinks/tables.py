@@ -166,7 +166,10 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     if table_exists(spark, path):
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
         stored = spark.read.schema(updates.schema).option("basePath", path).parquet(path)
-        stored = stored.where(F.col(partition_col).isin(touched)).select(*cols).withColumn("_src", F.lit(0))
+        hit = F.col(partition_col).isin([value for value in touched if value is not None])
+        if None in touched:
+            hit = hit | F.col(partition_col).isNull()
+        stored = stored.where(hit).select(*cols).withColumn("_src", F.lit(0))
         candidates = stored.unionByName(incoming)
     else:
         candidates = incoming
