@@ -27,7 +27,7 @@ from .components import components
 from .workspace import Workspace
 
 CELL_BITS = 20
-BINS = 32
+BINS = 256
 #: Most documents a pre-filter is built for at full sharpness (16 MB).
 SHARP_FILTER = 12_000_000
 
@@ -91,23 +91,31 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 sums.append(np.add.reduce(grams, dtype=np.uint64))
                 mixes.append(np.bitwise_xor.reduce(grams))
                 prefixes.append(grams[order[:n - -(-percent * n // 100) + 1 if n else 0]].view(np.int64))
-                bins.append(np.bincount((grams & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS).astype(np.int32))
+                bins.append(np.bincount((grams & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS).clip(max=127).astype(np.int8))
             hashes = mixed(np.array(mixes, np.uint64) + mixed(np.array(sums, np.uint64) + np.array(sizes, np.uint64)))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(hashes.view(np.int64)),
-                pa.array(prefixes, pa.list_(pa.int64())), pa.array(bins, pa.list_(pa.int32()))], names=["doc_id", "n", "set_hash", "prefix", "bins"])
+                pa.array(prefixes, pa.list_(pa.int64())), pa.array(bins, pa.list_(pa.int8()))], names=["doc_id", "n", "set_hash", "prefix", "bins"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id bigint, n bigint, set_hash bigint, prefix array<bigint>, bins array<int>")
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id bigint, n bigint, set_hash bigint, prefix array<bigint>, bins array<tinyint>")
 
 
 def _may_link(percent: int) -> Column:
-    """Length, positional and suffix filter for rows holding structs ``x`` and
-    ``y`` (n, position, bins) that share the n-gram at these positions."""
+    """Length and positional filter for rows holding structs ``x`` and ``y``
+    (n, position) that share the n-gram at these positions."""
     x, y = F.col("x"), F.col("y")
     need = F.ceil(percent * (x["n"] + y["n"]) / (100 + percent))
-    apart = F.aggregate(F.zip_with(x["bins"], y["bins"], lambda a, b: F.abs(a - b)), F.lit(0), lambda total, d: total + d)
-    return ((100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
-            & (F.least(x["n"] - x["position"], y["n"] - y["position"]) >= need) & (x["n"] + y["n"] - apart >= 2 * need))
+    return (100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"])) & (F.least(x["n"] - x["position"], y["n"] - y["position"]) >= need)
+
+
+def _may_overlap(pairs: DataFrame, spread: DataFrame, percent: int) -> DataFrame:
+    """Suffix filter: pairs whose n-grams fall into the hash bins too
+    differently can't share enough.  Counts end at 127, which only makes them
+    look closer."""
+    left, right = (spread.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bins").alias(f"bins_{side}")) for side in "ab")
+    size = F.col("n_a") + F.col("n_b")
+    apart = F.aggregate(F.zip_with("bins_a", "bins_b", lambda a, b: F.abs(a.cast("int") - b.cast("int"))), F.lit(0), lambda total, d: total + d)
+    return pairs.join(left, "a").join(right, "b").filter(size - apart >= 2 * F.ceil(percent * size / (100 + percent))).select("a", "b")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int, work: Workspace, name: str) -> DataFrame:
@@ -160,13 +168,15 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
     # the fewer n-grams of its own a document has, the more central it is
     central = entries.groupBy("node").agg((F.sum(F.least("df", F.lit(50))) / F.first("n")).alias("shared"))
-    bins = filled.join(central.select(F.col("node").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("node"), "bins")
-    entries = work.save(entries.join(central, "node").join(bins, "node").select("gram", "shared", F.struct("node", "n", "position", "bins").alias("x")), "described")
+    spread = filled.join(central.select(F.col("node").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("node"), "n", "bins")
+    spread = work.save(spread.dropDuplicates(["node"]), "spread")
+    entries = work.save(entries.join(central, "node").select("gram", "shared", F.struct("node", "n", "position").alias("x")), "described")
     work.drop("repeated", "entries")
     hubs = entries.groupBy("gram").agg(F.max(F.struct("shared", F.col("x.node").alias("node"))).alias("hub")).select("gram", "hub.node")
     hubs = work.save(hubs.join(entries, "gram").filter("x.node = node").select("gram", F.col("x").alias("y")), "hubs")
     ordered = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
-    first = work.save(entries.join(hubs, "gram").filter("x.node <> y.node").filter(_may_link(percent)).select(*ordered).distinct(), "first-pairs")
+    first = entries.join(hubs, "gram").filter("x.node <> y.node").filter(_may_link(percent)).select(*ordered).distinct()
+    first = work.save(_may_overlap(first, spread, percent), "first-pairs")
 
     links = _linked(first, docs, size, percent, work, "first")
     joined = work.save(components(links, work, "first"), "first-components")
@@ -178,7 +188,7 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     others = apart.filter("cx <> main").select("gram", F.col("x").alias("y"), F.col("cx").alias("cy"))
     second = (apart.select("gram", "x", "cx", (F.col("cx") == F.col("main")).alias("in_main")).join(others, "gram")
               .filter((F.col("cx") != F.col("cy")) & (F.col("in_main") | (F.col("x.node") < F.col("y.node")))).filter(_may_link(percent)).select(*ordered).distinct())
-    second = work.save(second.join(first, ["a", "b"], "left_anti"), "second-pairs")
+    second = work.save(_may_overlap(second.join(first, ["a", "b"], "left_anti"), spread, percent), "second-pairs")
     links = links.unionByName(_linked(second, docs, size, percent, work, "second"))
     final = work.save(components(links, work, "second"), "components")
 

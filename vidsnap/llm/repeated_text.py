@@ -95,6 +95,10 @@ class SuffixIndex:
         self.levels.append((rank, name, merged))
         return found
 
+    @property
+    def names(self) -> list[str]:
+        return [name for _, name, _ in self.levels]
+
 
 def repeated_spans(docs: DataFrame, length: int, batches: int, work: Workspace) -> DataFrame:
     """``row`` and ``spans`` (start, end) of repeated bytes, for every text of
@@ -114,6 +118,7 @@ def repeated_spans(docs: DataFrame, length: int, batches: int, work: Workspace)
     for more in found[1:]:
         repeated = repeated.unionByName(more)
     maybe = _admitted(repeated.select(F.col("suffix").alias("hash")))
+    work.drop(*index.names, *(f"found-{i + 1}" for i in range(batches)))
     classes = segments.filter(maybe("suffix")).groupBy("suffix", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("one"))
     classes = work.save(classes, "classes")
