@@ -1,7 +1,7 @@
 -- Fetched pages screened: status, embedded JSON and login flag.
 WITH p AS (
   SELECT page_id, share_url, strftime(fetched_at, '%Y-%m-%d') AS scrape_date, html,
-    list_filter(regexp_extract_all(html, '(?s)<!--.*?(?:-->|\z)|(<(?i:script)\b[^>]*?\s(?i:id)\s*=\s*(?:(?:"__UNIVERSAL_DATA_FOR_REHYDRATION__"|''__UNIVERSAL_DATA_FOR_REHYDRATION__'')[^>]*|__UNIVERSAL_DATA_FOR_REHYDRATION__(?:[\s/][^>]*)?)>.*?</(?i:script)\s*>)|<(?i:script)\b[^>]*>.*?</(?i:script)\s*>', 1), x -> x <> '')[1] AS script
+    list_filter(regexp_extract_all(html, '(?s)<!--.*?(?:-->|\z)|(<(?i:script)\b[^>]*?\s(?i:id)\s*=\s*(?:(?:"__UNIVERSAL_DATA_FOR_REHYDRATION__"|''__UNIVERSAL_DATA_FOR_REHYDRATION__'')[^>]*|__UNIVERSAL_DATA_FOR_REHYDRATION__(?:[\s/][^>]*)?)>.*?</(?i:script)\s*>)|<(?i:script)\b[^>]*>.*?</(?i:script)\s*>', 1), lambda x: x <> '')[1] AS script
   FROM page_captures
 ), s AS (
   SELECT *, script IS NOT NULL AS has_script,
