@@ -17,29 +17,31 @@ from .bytescan import mixed
 class Bloom:
     words: np.ndarray
     hashes: int
+    salt: int = 0
 
     def admits(self, keys: np.ndarray) -> np.ndarray:
         out = np.ones(len(keys), bool)
-        for bit in bits(keys, len(self.words) * 64, self.hashes):
+        for bit in bits(keys, len(self.words) * 64, self.hashes, self.salt):
             out &= (self.words[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
         return out
 
 
-def bits(keys: np.ndarray, size: int, hashes: int) -> list[np.ndarray]:
-    """The positions of each key: two hashes, combined ``hashes`` times."""
-    first = keys.view(np.uint64)
+def bits(keys: np.ndarray, size: int, hashes: int, salt: int) -> list[np.ndarray]:
+    """The positions of each key: two hashes, combined ``hashes`` times.
+    Filters of different ``salt`` err on different keys."""
+    first = mixed(keys.view(np.uint64) + np.uint64(salt))
     second = mixed(first) | np.uint64(1)
     return [mixed(first + np.uint64(i) * second) % np.uint64(size) for i in range(hashes)]
 
 
-def build_bloom(keys: DataFrame, count: int, bits_per_key: int) -> Bloom:
+def build_bloom(keys: DataFrame, count: int, bits_per_key: int, salt: int = 0) -> Bloom:
     """A filter of the column ``hash``.  Tasks send the filter words they set,
     so at most the whole filter reaches the driver."""
     n_words, hashes = max(1, math.ceil(count * bits_per_key / 64)), max(1, round(bits_per_key * math.log(2)))
 
     def words(batches):
         for batch in batches:
-            position = np.concatenate(bits(batch.column("hash").to_numpy(), n_words * 64, hashes))
+            position = np.concatenate(bits(batch.column("hash").to_numpy(), n_words * 64, hashes, salt))
             word, value = position >> np.uint64(6), np.uint64(1) << (position & np.uint64(63))
             order = np.argsort(word)
             each, first = np.unique(word[order], return_index=True)
@@ -49,7 +51,7 @@ def build_bloom(keys: DataFrame, count: int, bits_per_key: int) -> Bloom:
     out = np.zeros(n_words, np.uint64)
     found = keys.select("hash").mapInArrow(words, "word bigint, value bigint").groupBy("word").agg(F.bit_or("value").alias("value")).toArrow()
     out[found["word"].to_numpy()] = found["value"].to_numpy().view(np.uint64)
-    return Bloom(out, hashes)
+    return Bloom(out, hashes, salt)
 
 
 def without(rows: DataFrame, ids: DataFrame, key: str = "doc_id", sharp: int = 12_000_000) -> DataFrame:

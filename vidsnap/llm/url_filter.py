@@ -44,7 +44,7 @@ class Cascade:
         levels: list[Bloom] = []
         inside, outside = universe.filter("listed"), universe.filter("NOT listed")
         while count := inside.count():
-            level = build_bloom(inside, count, bits_per_key)
+            level = build_bloom(inside, count, bits_per_key, salt=len(levels))
             levels.append(level)
             admitted = F.arrow_udf(lambda keys, level=level: pa.array(level.admits(keys.to_numpy(zero_copy_only=False))), "boolean")
             inside, outside = outside.filter(admitted("hash")), inside
