@@ -5,7 +5,7 @@
 ``job`` is a function of ``vidsnap.plans.jobs``, ``vidsnap.plans.daily``,
 ``vidsnap.plans.tables`` or ``vidsnap.streaming.jobs``; extra ``name=value``
 pairs are passed as keyword parameters, numbers where the job takes numbers.
-The exit code is 1 when a run reports a failed stage.  Jobs that change a table
+The exit code is 1 when a run reports a failed stage or a row with ``run_ok`` false.  Jobs that change a table
 take its path as a parameter, e.g. ``table_path=...``.
 """
 
@@ -51,6 +51,9 @@ def main(argv: list[str]) -> int:
         result = result.table
     if result is not None:
         result.write.mode("overwrite").parquet(output)
+        if "run_ok" in result.columns and not spark.read.parquet(output).where("NOT run_ok").isEmpty():
+            print(f"{name}: the run is not complete", file=sys.stderr)
+            failed = name
     return 1 if failed else 0
 
 

@@ -32,7 +32,10 @@ def capture_day(file_path: Column) -> Column:
 
 def captures_on(captures: DataFrame, run_date: str) -> DataFrame:
     """Captures whose folder day is ``run_date``.  The substring test is
-    pushed into the Parquet scan; the exact folder test follows."""
+    pushed into the Parquet scan; the exact folder test follows.  Of a store
+    partitioned by ``day``, only that day's folder is read."""
+    if "day" in captures.columns:
+        captures = captures.where(F.col("day") == F.lit(run_date))
     return captures.where(
         F.col("file_path").contains(f"/{run_date}/raw_data/")
         & (capture_day(F.col("file_path")) == F.lit(run_date))

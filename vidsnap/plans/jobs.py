@@ -25,6 +25,7 @@ from vidsnap.operators import snapshots as snap
 from vidsnap.operators import worklist as wl
 from vidsnap.session import scratch_dir
 from vidsnap.sinks import worklist as wl_sink
+from vidsnap.sources import files
 from vidsnap.sources.tables import load
 
 DEFAULT_RUN_DATE = "2024-09-18"
@@ -44,6 +45,16 @@ def post_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_R
     return rows
 
 
+def stored_file_snapshots(spark: SparkSession, data_dir: str, manifest_path: str, run_date: str = DEFAULT_RUN_DATE,
+                          output_dir: str | None = None) -> DataFrame:
+    """``post_snapshots`` from files: ``data_dir`` is the capture store and
+    ``manifest_path`` the day's worklist TSV."""
+    out = output_dir or scratch_dir(spark, "stored-file-snapshots")
+    rows, _ = snap.snapshots_with_quarantine(spark, files.read_capture_files(spark, data_dir, run_date),
+                                             files.read_manifest_tsv(spark, manifest_path, with_pos=True), run_date, out)
+    return rows
+
+
 def post_snapshots_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows of every capture day that is a real date, with the
     capture ``day``; identical rows collapse within each day.  This is the
@@ -173,8 +184,11 @@ def page_capture_extract(spark: SparkSession, data_dir: str, output_dir: str | N
     Pages are screened once and staged; accepted pages are written as
     envelopes ``(scrape_date, share_url, data)`` to ``output_dir/envelopes``
     and rejected ones with their status to ``output_dir/rejected``."""
-    out = output_dir or scratch_dir(spark, "page-extract")
-    staged = snap.stage_frame(cap.page_extract(load(spark, data_dir, "page_captures")), os.path.join(out, "screened"))
+    return _screen_pages(load(spark, data_dir, "page_captures"), output_dir or scratch_dir(spark, "page-extract"))
+
+
+def _screen_pages(pages: DataFrame, out: str) -> DataFrame:
+    staged = snap.stage_frame(cap.page_extract(pages), os.path.join(out, "screened"))
     staged.where(F.col("status") == "ok").select("scrape_date", "share_url", "data").write.mode("overwrite").parquet(
         os.path.join(out, "envelopes"))
     staged.where(F.col("status") != "ok").select("page_id", "share_url", "scrape_date", "status").write.mode(
@@ -281,9 +295,12 @@ def json_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.json_normalize(load(spark, data_dir, "captures"))
 
 
-def flat_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Object records from capture documents; arrays give one per object."""
-    records, _ = docs.flat_records(load(spark, data_dir, "captures"))
+def flat_record_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Object records from capture documents; arrays give one per object.
+    The numbers of documents and of those without a record are written to
+    ``output_dir/summary`` as JSON."""
+    records, summary = docs.flat_records(load(spark, data_dir, "captures"))
+    summary.write.mode("overwrite").json(os.path.join(output_dir or scratch_dir(spark, "flat-records"), "summary"))
     return records
 
 
@@ -430,11 +447,14 @@ def ad_post_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE,
                    output_dir: str | None = None) -> DataFrame:
     """Snapshot rows of one day built straight from fetched HTML pages.
-    Screened pages (rejected ones with their status) are kept under
+    The day's screened pages (rejected ones with their status) are kept under
     ``output_dir`` as by ``page_capture_extract``; envelopes that cannot
     become rows go to ``output_dir/quarantine`` with their reason."""
     out = output_dir or scratch_dir(spark, "page-snapshots")
-    pages = page_capture_extract(spark, data_dir, out)
+    start = F.lit(run_date).cast("timestamp")
+    fetched = load(spark, data_dir, "page_captures").where(
+        (F.col("fetched_at") >= start) & (F.col("fetched_at") < start + F.expr("INTERVAL 1 DAY")))
+    pages = _screen_pages(fetched, out)
     envelopes = pages.where((F.col("status") == "ok") & (F.col("scrape_date") == F.lit(run_date)))
     rows, rejected = snap.envelope_snapshots(envelopes.select("page_id", "share_url", "data"),
                                              load(spark, data_dir, "manifest"), run_date)

@@ -47,6 +47,12 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Co
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def _among(column: str, values: list) -> Column:
+    """True where ``column`` is one of ``values``, null included."""
+    found = F.col(column).isin([value for value in values if value is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds at least one Parquet data file."""
     try:
@@ -85,20 +91,27 @@ def stage(df: DataFrame, staging_path: str, partition_by: list[str] | None = Non
     return reader.parquet(staging_path).select(*df.columns)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+     .partitionBy(*partition_by).format(fmt).save(path))
 
 
 def dedup_weekly(spark: SparkSession, path: str, staging_path: str) -> int:
-    """Keep one copy of each distinct row; returns the number removed."""
+    """Keep one copy of each distinct row; returns the number removed.
+
+    Rows are first compared by a hash within their week.  Only weeks in which
+    one repeats are read in full and rewritten."""
     table = read_weekly(spark, path)
-    before = table.count()
-    staged = stage(table.dropDuplicates(), staging_path, ["period_web"])
-    after = staged.count()
-    staged.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").partitionBy("period_web").parquet(path)
-    return before - after
+    repeated = table.select("period_web", F.xxhash64(*SNAPSHOT_COLUMNS).alias("row")).groupBy("period_web", "row").count().where("count > 1")
+    weeks = [r[0] for r in repeated.select("period_web").distinct().collect()]
+    if not weeks:
+        return 0
+    hit = table.where(_among("period_web", weeks))
+    staged = stage(hit.dropDuplicates(), staging_path, ["period_web"])
+    removed = hit.count() - staged.count()
+    overwrite_partitions(staged.select(*SNAPSHOT_COLUMNS), path, ["period_web"])
+    return removed
 
 
 def replace_week(spark: SparkSession, path: str, week_rows: DataFrame, week: str, staging_path: str) -> None:
@@ -166,10 +179,7 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     if table_exists(spark, path):
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
         stored = spark.read.schema(updates.schema).option("basePath", path).parquet(path)
-        hit = F.col(partition_col).isin([value for value in touched if value is not None])
-        if None in touched:
-            hit = hit | F.col(partition_col).isNull()
-        stored = stored.where(hit).select(*cols).withColumn("_src", F.lit(0))
+        stored = stored.where(_among(partition_col, touched)).select(*cols).withColumn("_src", F.lit(0))
         candidates = stored.unionByName(incoming)
     else:
         candidates = incoming
@@ -179,5 +189,5 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     overwrite_partitions(staged.select(*cols), path, [partition_col])
 
 
-def read_partitioned(spark: SparkSession, path: str, schema, columns: list[str]) -> DataFrame:
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*columns)
+def read_partitioned(spark: SparkSession, path: str, schema, columns: list[str], fmt: str = "parquet") -> DataFrame:
+    return spark.read.schema(schema).option("basePath", path).format(fmt).load(path).select(*columns)
