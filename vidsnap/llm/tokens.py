@@ -23,6 +23,7 @@ WORD_END = "</w>"
 END_MARK = "\x01"
 #: Python splits at these, the tokenizer doesn't; the last starts a special token.
 NOT_SPLIT = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
+TOGETHER = 1_000_000
 #: Latin letters that lower-case one by one and are already composed.
 PLAIN = re.compile("([A-Za-zªµºÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]?)")
 
@@ -61,13 +62,16 @@ class WordTokenizer:
     def _learn(self, pieces: list[str]) -> None:
         plain, spelled, others = [], [], []
         for piece in pieces:
-            if match := PLAIN.fullmatch(piece):
+            if piece.isascii() and piece.isalpha():
                 plain.append(piece)
-                spelled.append(match[1].lower() + END_MARK + (match[2] and match[2] + END_MARK))
+                spelled.append(piece + END_MARK)
+            elif match := PLAIN.fullmatch(piece):
+                plain.append(piece)
+                spelled.append(match[1] + END_MARK + (match[2] and match[2] + END_MARK))
             else:
                 others.append(piece)
         if plain:
-            ids = self.words.encode_to_numpy(" ".join(spelled))
+            ids = self.words.encode_to_numpy(" ".join(spelled).lower())
             gaps = np.flatnonzero(ids == self.gap)
             data, size = ids.astype("<u2").tobytes(), 2
             for piece, start, end in zip(plain, [0, *(gaps + 1).tolist()], [*gaps.tolist(), len(ids)]):
@@ -75,22 +79,26 @@ class WordTokenizer:
         self.known.update(zip(others, self.encode_whole(others)))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """Ids of each text (null: none)."""
+        """Ids of each text (null: none).  New pieces of about ``TOGETHER``
+        characters of text are encoded in one call."""
+        held, size = [], 0
         for text in texts:
-            text = text or ""
-            if any(mark in text for mark in NOT_SPLIT):
-                yield np.frombuffer(self.encode_whole([text])[0], "<u2")
-                continue
-            pieces = text.split()
-            found = list(map(self.known.get, pieces))
-            if None in found:
-                if len(self.known) > self.remembered:
-                    self.known = {}
-                    self._learn(list(set(pieces)))
-                else:
-                    self._learn(list({piece for piece, ids in zip(pieces, found) if ids is None}))
-                found = list(map(self.known.__getitem__, pieces))
-            yield np.frombuffer(b"".join(found), "<u2")
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= TOGETHER:
+                yield from self._encode_some(held)
+                held, size = [], 0
+        yield from self._encode_some(held)
+
+    def _encode_some(self, texts: list[str]) -> Iterator[np.ndarray]:
+        split = [None if any(mark in text for mark in NOT_SPLIT) else text.split() for text in texts]
+        pieces = set().union(*filter(None, split))
+        if len(self.known) > self.remembered:
+            self.known = {}
+        if new := pieces.difference(self.known):
+            self._learn(list(new))
+        for text, words in zip(texts, split):
+            yield np.frombuffer(self.encode_whole([text])[0] if words is None else b"".join(map(self.known.__getitem__, words)), "<u2")
 
 
 @lru_cache(maxsize=2)

@@ -39,6 +39,10 @@ def feistel(numbers: np.ndarray, size: int, key: int, rounds: int = 6) -> np.nda
     return out.astype(np.int64)
 
 
+#: Sequences as tasks cut them: input split, number in it, ids before padding.
+CUT = pa.schema([("part", pa.int64()), ("number", pa.int64()), ("n_ids", pa.int64()), ("ids", pa.binary()), ("doc_ids", pa.list_(pa.int64()))])
+
+
 def record_type(length: int) -> np.dtype:
     """The layout of one record in a shard; ``numpy.memmap`` reads it."""
     return np.dtype([("ids", "<u2", length), ("end", "u1")])
@@ -58,13 +62,17 @@ def materialise(docs: DataFrame, vocabulary: str, path: str, length: int = 2048,
     work = Workspace(spark, "training-order")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, held, owners, size = TaskContext.get().partitionId(), 0, [], [], 0
+        part, number, held, owners, size, rows = TaskContext.get().partitionId(), 0, [], [], 0, []
 
-        def sequence(ids: np.ndarray, doc_ids: list) -> pa.RecordBatch:
+        def sequence(ids: np.ndarray, doc_ids: list) -> None:
             filled = np.full(length, end_id, "<u2")
             filled[:len(ids)] = ids
-            return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([number]), pa.array([len(ids)]), pa.array([filled.tobytes()], pa.binary()),
-                                               pa.array([doc_ids], pa.list_(pa.int64()))], names=["part", "number", "n_ids", "ids", "doc_ids"])
+            rows.append((part, number, len(ids), filled.tobytes(), doc_ids))
+
+        def take() -> pa.RecordBatch:
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), CUT.types)]
+            rows.clear()
+            return pa.RecordBatch.from_arrays(columns, schema=CUT)
 
         for batch in batches:
             for doc_id, ids in encoded(batch, vocabulary, end_id):
@@ -73,13 +81,17 @@ def materialise(docs: DataFrame, vocabulary: str, path: str, length: int = 2048,
                 size += len(ids)
                 while size >= length:
                     joined = np.concatenate(held)
-                    yield sequence(joined[:length], owners)
+                    sequence(joined[:length], owners)
                     number, size = number + 1, size - length
                     held, owners = ([joined[length:]], [doc_id]) if size else ([], [])
+                    if len(rows) == 500:
+                        yield take()
         if size:
-            yield sequence(np.concatenate(held), owners)
+            sequence(np.concatenate(held), owners)
+        if rows:
+            yield take()
 
-    cuts = work.save(docs.select("doc_id", "text").mapInArrow(cut, "part bigint, number bigint, n_ids bigint, ids binary, doc_ids array<bigint>"), "sequences")
+    cuts = work.save(docs.select("doc_id", "text").mapInArrow(cut, "part bigint, number bigint, n_ids bigint, ids binary, doc_ids array<bigint>"), "sequences", "zstd")
     counts = sorted((row["part"], row["n"]) for row in cuts.groupBy("part").agg(F.count("*").alias("n")).collect())
     total, firsts = 0, []
     for part, n in counts:
