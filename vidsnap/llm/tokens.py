@@ -39,7 +39,7 @@ def _byte_of_character() -> dict[str, int]:
 class WordTokenizer:
     """Encodes texts to arrays of 16-bit ids."""
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         import tiktoken
         from tokenizers import Tokenizer
 
