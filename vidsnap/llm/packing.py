@@ -1,7 +1,7 @@
 """Packing documents into training sequences next to related documents.
 
-Documents are tokenized and dealt into shards of a few million tokens.  Each
-shard has an inverted index with BM25 weights.  A seed document opens a window
+Documents are tokenized and dealt into shards of a few million tokens, each
+stored as one row.  Each shard has an inverted index with BM25 weights.  A seed document opens a window
 and retrieves its best unused neighbours from the index, which fill the window
 one by one; the document that reaches the window's end is cut there and its
 rest is the next seed.  Every window is therefore full.  The last one of a shard
@@ -14,7 +14,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,6 +26,10 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
 K1, B = 1.2, 0.75
 SHARDS_PER_TASK = 1 << 20
 SEQUENCES_PER_SHARD = 1 << 22
+IDS = 1 << 16  # ids have 16 bits
+SHARD = "shard bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary, holders binary"
+#: Rows of a few megabytes: row groups and pages are closed after any row.
+LARGE_ROWS = {"parquet.block.size": 32 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 
 
 class Bm25Index:
@@ -34,30 +37,27 @@ class Bm25Index:
     ``terms`` best-weighted ids."""
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, terms: int = 16):
-        mean = max(1.0, sum(map(len, documents)) / max(1, len(documents)))
-        ids, weights, owners = [], [], []
-        for i, document in enumerate(documents):
-            each, count = np.unique(document, return_counts=True)
-            weight = idf[each] * count * (K1 + 1) / (count + K1 * (1 - B + B * len(document) / mean))
-            best = np.argpartition(-weight, terms)[:terms] if len(each) > terms else slice(None)
-            ids.append(each[best])
-            weights.append(weight[best])
-            owners.append(np.full(len(ids[-1]), i))
-        self.queries = ids
-        ids, weights, owners = map(np.concatenate, (ids, weights, owners))
+        lengths = np.array([len(document) for document in documents])
+        keys = np.repeat(np.arange(len(documents)) * IDS, lengths) + np.concatenate([np.sort(document) for document in documents])
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        count = np.diff(first, append=len(keys))
+        owners, ids = np.divmod(keys[first], IDS)
+        weights = idf[ids] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[owners] / lengths.mean()))
+        ends = np.searchsorted(owners, np.arange(len(documents) + 1))
+        best = np.concatenate([start + np.argpartition(-weights[start:end], terms)[:terms] if end - start > terms else np.arange(start, end)
+                               for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())])
+        owners, ids, weights = owners[best], ids[best], weights[best]
+        self.queries = np.split(ids, np.searchsorted(owners, np.arange(1, len(documents))))
         order = np.argsort(ids, kind="stable")
         self.weights, self.owners = weights[order], owners[order]
-        self.first = np.searchsorted(ids[order], np.arange(len(idf) + 1))
-        self.size = len(documents)
+        self.first = np.searchsorted(ids[order], np.arange(IDS + 1)).tolist()
 
     def neighbours(self, document: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents that share a term with this one, best first."""
         lists = [slice(self.first[term], self.first[term + 1]) for term in self.queries[document]]
-        owners = np.concatenate([self.owners[part] for part in lists])
-        each, at = np.unique(owners, return_inverse=True)
-        scores = np.bincount(at, np.concatenate([self.weights[part] for part in lists]))
-        keep = unused[each]
-        return each[keep][np.argsort(-scores[keep], kind="stable")]
+        scores = np.bincount(np.concatenate([self.owners[part] for part in lists]), np.concatenate([self.weights[part] for part in lists]), len(unused))
+        found = np.flatnonzero((scores > 0) & unused)
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 def windows(documents: list[np.ndarray], idf: np.ndarray, capacity: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -98,6 +98,16 @@ def windows(documents: list[np.ndarray], idf: np.ndarray, capacity: int) -> Iter
         left -= size
 
 
+def holders(documents: list[np.ndarray]) -> np.ndarray:
+    """For each id, how many of the documents have it."""
+    total, last = np.zeros(IDS, np.uint32), np.zeros(IDS, np.int64)
+    for document in documents:
+        position = np.arange(len(document))
+        last[document] = position
+        total[document[last[document] == position]] += 1
+    return total
+
+
 def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2, shard_tokens: int = 3_000_000) -> DataFrame:
     """Pack all rows of ``docs`` (``doc_id``, ``text``) into sequences of at
     most ``capacity`` tokens, a power of two.
@@ -110,51 +120,52 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
     work = Workspace(docs.sparkSession, "packing")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, filled, rows = TaskContext.get().partitionId() * SHARDS_PER_TASK, 0, []
+        shard, filled, doc_ids, documents = TaskContext.get().partitionId() * SHARDS_PER_TASK, 0, [], []
 
         def take() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                                                pa.array([r[2] for r in rows], pa.binary())], names=["shard", "doc_id", "ids"])
-            rows.clear()
-            return batch
+            columns = {"shard": [shard], "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())), "lengths": [[len(ids) for ids in documents]],
+                       "ids": [np.concatenate(documents).tobytes()], "holders": [holders(documents).tobytes()]}
+            return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
             for doc_id, ids in encoded(batch, vocabulary, end_id):
-                rows.append((shard, doc_id, ids.tobytes()))
+                doc_ids.append(doc_id)
+                documents.append(ids)
                 filled += len(ids)
                 if filled >= shard_tokens:
-                    shard, filled = shard + 1, 0
-                if len(rows) >= 1000:
                     yield take()
-            if rows:
-                yield take()
+                    shard, filled, doc_ids, documents = shard + 1, 0, [], []
+        if documents:
+            yield take()
 
-    tokens = work.save(docs.select("doc_id", "text").mapInArrow(tokenize, "shard bigint, doc_id bigint, ids binary"), "tokens")
+    shards = work.save(docs.select("doc_id", "text").mapInArrow(tokenize, SHARD), "shards", **LARGE_ROWS)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, bool)
+        total = np.zeros(IDS, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                seen[:] = False
-                seen[np.frombuffer(ids.as_buffer(), "<u2")] = True
-                total += seen
+            for counts in batch.column("holders"):
+                total += np.frombuffer(counts.as_buffer(), np.uint32)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["id", "n"])
 
-    found = tokens.select("ids").mapInArrow(frequencies, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    n_docs, df = tokens.count(), np.zeros(1 << 16)
+    found = shards.select("holders").mapInArrow(frequencies, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    df = np.zeros(IDS)
     df[found["id"].to_numpy()] = found["n"].to_numpy()
+    n_docs = df[end_id]  # every document ends in it
     idf = np.log1p((n_docs - df + 0.5) / (df + 0.5))
 
-    def pack_shard(shard: pd.DataFrame) -> pd.DataFrame:
-        documents = [np.frombuffer(ids, "<u2") for ids in shard["ids"]]
-        rows = []
-        for number, window in enumerate(windows(documents, idf, capacity), int(shard["shard"].iloc[0]) * SEQUENCES_PER_SHARD):
-            offset = 0
-            for document, start, length in window:
-                ids = documents[document][start:start + length]
-                rows.append((document, start, length, zlib.crc32(ids.astype("<u4").tobytes()), len(documents[document]), number, offset))
-                offset += length
-        out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
-        return out.assign(doc_id=shard["doc_id"].astype("Int64").to_numpy()[out["doc_id"]])
-
-    return tokens.groupBy("shard").applyInPandas(pack_shard, PIECES)
+    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, doc_ids, lengths, ids in zip(*(batch.column(name) for name in ("shard", "doc_ids", "lengths", "ids"))):
+                ids = np.frombuffer(ids.as_buffer(), "<u2")
+                documents = np.split(ids, np.cumsum(lengths.values.to_numpy())[:-1])
+                rows = []
+                for number, window in enumerate(windows(documents, idf, capacity), shard.as_py() * SEQUENCES_PER_SHARD):
+                    offset = 0
+                    for document, start, length in window:
+                        piece = documents[document][start:start + length]
+                        rows.append((document, start, length, zlib.crc32(piece.astype("<u4").tobytes()), len(documents[document]), number, offset))
+                        offset += length
+                owners, *others = map(pa.array, zip(*rows))
+                yield pa.RecordBatch.from_arrays([doc_ids.values.take(owners), *others], names=[column.split()[0] for column in PIECES.split(", ")])
+
+    return shards.drop("holders").mapInArrow(pack_shards, PIECES)

@@ -38,12 +38,12 @@ class Workspace:
         self.root = scratch_dir(spark, name)
         self._saved: set[str] = set()
 
-    def save(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+    def save(self, df: DataFrame, name: str, compression: str = "snappy", **options: int) -> DataFrame:
         if name in self._saved:
             raise ValueError(f"{name} is already written")
         path = f"{self.root}/{name}"
         with shuffles_removed_at_once(self.spark):
-            df.write.parquet(path, compression=compression)
+            df.write.options(**options).parquet(path, compression=compression)
         self._saved.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
