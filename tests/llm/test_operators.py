@@ -170,7 +170,8 @@ def test_benchmark_passages_are_found_also_reworded(spark, corpus, nothing):
     assert decontamination.search(nothing, benchmark).count() == 0 == decontamination.search(docs, benchmark.limit(0)).count()
 
 
-@pytest.mark.parametrize("text", ["It's  3rd-rate, isn't it?", "a\x1cb <|endoftext|>", "Σας İstanbul ǅ é", "", "don't… 你好 1²3"])
+@pytest.mark.parametrize("text", ["It's  3rd-rate, isn't it?", "a\x1cb <|endoftext|>", "Σας İstanbul ǅ é", "", "don't… 你好 1²3",
+                                  "Ab,### c.!? é''d --x a_b) [z] $$$ w&&& v%~`\\ u<> t</w> s|||| r\"! ## k=\"v\""])
 def test_tokens_equal_the_vocabulary_s_own(vocabulary, text):
     encoder = tokenizer(vocabulary)
     assert next(encoder.encode([text])).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids

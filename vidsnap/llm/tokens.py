@@ -2,9 +2,9 @@
 
 Tokens of such a vocabulary never span white space, so each piece between white
 space is encoded once per process and remembered.  Plain words, with or without
-a punctuation mark behind them, go through the faster encoder of ``tiktoken``,
-which gets the same merges with one control byte standing for the end of a word.
-All other pieces go through the vocabulary's own tokenizer.
+punctuation behind them, go through the faster encoder of ``tiktoken``, which
+gets the same merges with one control byte standing for the end of a word.  All
+other pieces go through the vocabulary's own tokenizer.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ END_MARK = "\x01"
 #: Python splits at these, the tokenizer doesn't; the last starts a special token.
 NOT_SPLIT = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 TOGETHER = 1_000_000
+#: ASCII punctuation but for the apostrophe.
+MARKS = re.compile(r"[!-&(-/:-@\[-`{-~]+")
 #: Latin letters that lower-case one by one and are already composed.
-PLAIN = re.compile("([A-Za-zªµºÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]?)")
+PLAIN = re.compile(f"[A-Za-zªµºÀ-ÖØ-öø-įı-ɏ]+(?:{MARKS.pattern})?")
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -59,23 +61,15 @@ class WordTokenizer:
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u2").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
-        plain, spelled, others = [], [], []
-        for piece in pieces:
-            if piece.isascii() and piece.isalpha():
-                plain.append(piece)
-                spelled.append(piece + END_MARK)
-            elif match := PLAIN.fullmatch(piece):
-                plain.append(piece)
-                spelled.append(match[1] + END_MARK + (match[2] and match[2] + END_MARK))
-            else:
-                others.append(piece)
-        if plain:
-            ids = self.words.encode_to_numpy(" ".join(spelled).lower())
-            gaps = np.flatnonzero(ids == self.gap)
+    def _learn(self, pieces: set[str]) -> None:
+        if plain := list(filter(PLAIN.fullmatch, pieces)):
+            spelled = (" ".join(plain).lower() + " ").replace(" ", END_MARK + " ")
+            ids = self.words.encode_to_numpy(MARKS.sub(END_MARK + r"\g<0>", spelled))
+            ends = np.flatnonzero(ids == self.gap)
             data, size = ids.astype("<u2").tobytes(), 2
-            for piece, start, end in zip(plain, [0, *(gaps + 1).tolist()], [*gaps.tolist(), len(ids)]):
-                self.known[piece] = data[start * size:end * size]
+            spans = map(slice, [0, *((ends[:-1] + 1) * size).tolist()], (ends * size).tolist())
+            self.known.update(zip(plain, map(data.__getitem__, spans)))
+        others = list(pieces.difference(plain))
         self.known.update(zip(others, self.encode_whole(others)))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
@@ -96,7 +90,7 @@ class WordTokenizer:
         if len(self.known) > self.remembered:
             self.known = {}
         if new := pieces.difference(self.known):
-            self._learn(list(new))
+            self._learn(new)
         for text, words in zip(texts, split):
             yield np.frombuffer(self.encode_whole([text])[0] if words is None else b"".join(map(self.known.__getitem__, words)), "<u2")
 
