@@ -137,10 +137,10 @@ def test_clauses_weigh_what_surrounds_an_insult():
 def test_toxicity_learns_insults(spark, nothing):
     rows = [(i, f"plain words number {i} here" + (" you blorgwit" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     docs = spark.createDataFrame([*rows, (200, None, 0), (201, "", 1)], "doc_id long, text string, toxic int")
-    scores = docs.select("doc_id", toxicity.scorer(docs, toxicity.train(docs))("text").alias("p")).collect()
+    scores = docs.select("doc_id", toxicity.scorer(docs, toxicity.train(docs, docs))("text").alias("p")).collect()
     by_id = {r["doc_id"]: r["p"] for r in scores}
     assert min(by_id[i] for i in range(0, 200, 4)) > 0.7 > 0.3 > max(by_id[i] for i in (1, 2, 3, 200, 201))
-    assert docs.select(toxicity.scorer(docs, toxicity.train(nothing.selectExpr("doc_id", "text", "1 AS toxic")))("text")).count() == 202
+    assert docs.select(toxicity.scorer(docs, toxicity.train(nothing, nothing.selectExpr("doc_id", "1 AS toxic")))("text")).count() == 202
 
 
 def test_url_rules_and_host_list(spark):

@@ -32,8 +32,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels of two of
     three folds."""
     docs = load(spark, data_dir, "documents")
-    labels = load(spark, data_dir, "labels").filter(fold(3) != 1).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, load(spark, data_dir, "labels").filter(fold(3) != 1))
     scored = docs.select("doc_id", (fold(3) == 1).alias("held_out"), toxicity.scorer(docs, model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= model.threshold).cast("int"))
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from .bytescan import NO_LETTER, Block, blocks, find, hash_words, ranges, span_hash
 from .sampling import bounded
+from .workspace import Workspace
 
 OTHER, HARM, TARGET, NEGATION, REPORT = range(5)
 
@@ -169,15 +170,19 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, rounds: int = 5
     return w
 
 
-def train(labelled: DataFrame, sample_rows: int = 20_000, support: int = 4, purity: float = 3.0) -> Model:
-    """Learn from ``text`` and ``toxic`` of about ``sample_rows`` labelled
-    documents, which bounds what reaches the driver.
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, support: int = 4, purity: float = 3.0) -> Model:
+    """Learn from the ``text`` of ``docs`` and ``toxic`` of ``labels``, joined by
+    ``doc_id``, for about ``sample_rows`` labelled ids.  That bounds what is
+    broadcast and what reaches the driver.
 
     A beginning of a word marks an insult if at least ``support`` toxic
     documents have it and its log odds reach ``purity``.  Rows without text or
-    label are not used; without any toxic row only threats count.
+    label are not used; an id with several labels is toxic if one says so;
+    without any toxic row only threats count.
     """
-    rows = bounded(labelled.filter("text IS NOT NULL AND toxic IS NOT NULL"), sample_rows).select("doc_id", "text", "toxic")
+    truth = labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = docs.filter("text IS NOT NULL").select("doc_id", "text")
+    rows = Workspace(docs.sparkSession, "toxicity").save(texts.join(F.broadcast(bounded(truth, sample_rows)), "doc_id"), "sample")
     sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     counts = rows.mapInArrow(count_beginnings, "n int, key bigint, toxic bigint, clean bigint").groupBy("n", "key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -192,9 +197,11 @@ def train(labelled: DataFrame, sample_rows: int = 20_000, support: int = 4, puri
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = harm_features(batch.column("text"), lexicon)
-            yield pa.RecordBatch.from_arrays([*(pa.array(column) for column in found.T), batch.column("toxic").cast(pa.int32())], names=["a", "b", "c", "d", "toxic"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(column) for column in found.T), batch.column("toxic").cast(pa.int32())],
+                                             names=["doc_id", "a", "b", "c", "d", "toxic"])
 
-    table = rows.mapInArrow(features, "a double, b double, c double, d double, toxic int").toArrow()
+    table = (rows.mapInArrow(features, "doc_id bigint, a double, b double, c double, d double, toxic int")
+             .groupBy("doc_id").agg(F.max(F.struct("a", "b", "c", "d", "toxic")).alias("row")).select("row.*").toArrow())  # one row for each sampled id
     x = np.stack([table[name].to_numpy() for name in "abcd"], axis=1) if len(table) else np.zeros((0, 4))
     return Model(lexicon, _logistic(_inputs(x), table["toxic"].to_numpy().astype(float)))
 
