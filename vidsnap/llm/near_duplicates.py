@@ -82,7 +82,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
-        for batch in batches:
+        for batch in (whole.slice(first, 500) for whole in batches for first in range(0, len(whole), 500)):
             sizes, sums, mixes, prefixes, bins = [], [], [], [], []
             for grams in ngram_sets(batch.column("text"), size):
                 n = len(grams)
