@@ -68,6 +68,22 @@ def test_packing_places_every_token_once_without_padding(corpus, nothing, vocabu
     assert packing.pack(nothing, vocabulary).count() == 0
 
 
+def test_neighbours_are_scored_by_all_shared_ids():
+    rng = np.random.default_rng(4)
+    documents = [rng.choice(np.r_[3:40, 100:3000], rng.integers(1, 400)).astype("<u2") for _ in range(60)]
+    idf, mean = rng.random(packing.IDS) + 0.1, 200.0
+    index = packing.Bm25Index(documents, idf, mean)
+    for seed in (0, 31, 59):
+        expected = np.zeros(len(documents))
+        for i, document in enumerate(documents):
+            norm = packing.K1 * (1 - packing.B + packing.B * len(document) / mean)
+            for term, n in Counter(document.tolist()).items():
+                expected[i] += (term in documents[seed]) * idf[term] * n * (packing.K1 + 1) / (n + norm)
+        assert np.allclose(index.scores(seed), expected, rtol=1e-4)
+        found = list(index.neighbours(seed, np.ones(60, bool)))
+        assert sorted(found) == np.flatnonzero(expected).tolist() and (np.diff(expected[found]) < 1e-3).all()
+
+
 def test_training_order_is_a_permutation_and_reads_back(corpus, nothing, vocabulary, tmp_path):
     for size in (1, 2, 7, 1000):
         assert sorted(training_order.feistel(np.arange(size), size, key=3)) == list(range(size))

@@ -27,52 +27,83 @@ K1, B = 1.2, 0.75
 SHARDS_PER_TASK = 1 << 20
 SEQUENCES_PER_SHARD = 1 << 22
 IDS = 1 << 16  # ids have 16 bits
+DENSE = 8  # an id is common if one in so many documents has it
 SHARD = "shard bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary, holders binary"
 #: Rows of a few megabytes: row groups and pages are closed after any row.
 LARGE_ROWS = {"parquet.block.size": 32 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 
 
+def weighted_ids(documents: list[np.ndarray], idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of all documents one after the other, their BM25
+    weights, and where each document's begin (one entry more than documents)."""
+    lengths = np.array([len(document) for document in documents])
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    ids = np.concatenate([np.sort(document) for document in documents])
+    new = np.ones(len(ids), bool)
+    np.not_equal(ids[1:], ids[:-1], out=new[1:])
+    new[bounds[:-1]] = True
+    first = np.flatnonzero(new)
+    count, ids = np.diff(first, append=len(new)), ids[first]
+    begin = np.searchsorted(first, bounds)
+    norm = np.repeat(K1 * (1 - B + B * lengths / mean_length), np.diff(begin))
+    return ids, (idf[ids] * count * (K1 + 1) / (count + norm)).astype(np.float32), begin
+
+
 class Bm25Index:
-    """BM25 over token ids.  Each document is indexed, and asks, by its
-    ``terms`` best-weighted ids."""
-
-    def __init__(self, documents: list[np.ndarray], idf: np.ndarray, terms: int = 16):
-        lengths = np.array([len(document) for document in documents])
-        keys = np.repeat(np.arange(len(documents)) * IDS, lengths) + np.concatenate([np.sort(document) for document in documents])
-        first = np.flatnonzero(np.diff(keys, prepend=-1))
-        count = np.diff(first, append=len(keys))
-        owners, ids = np.divmod(keys[first], IDS)
-        weights = idf[ids] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[owners] / lengths.mean()))
-        ends = np.searchsorted(owners, np.arange(len(documents) + 1))
-        best = np.concatenate([start + np.argpartition(-weights[start:end], terms)[:terms] if end - start > terms else np.arange(start, end)
-                               for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())])
-        owners, ids, weights = owners[best], ids[best], weights[best]
-        self.queries = np.split(ids, np.searchsorted(owners, np.arange(1, len(documents))))
+    """BM25 over token ids.  Each document is indexed by all its ids and asks
+    with all of them.  Ids that many documents have are rows of a matrix, the
+    others have lists of postings."""
+
+    def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
+        ids, weights, begin = weighted_ids(documents, idf, mean_length)
+        owners = np.repeat(np.arange(len(documents)), np.diff(begin))
+        postings = np.bincount(ids, minlength=IDS)
+        common = postings * DENSE >= len(documents)
+        self.row = np.where(common & (postings > 0), np.cumsum(common & (postings > 0)) - 1, -1)
+        self.queries = np.split(ids, begin[1:-1])
+        dense = self.row[ids] >= 0
+        self.matrix = np.zeros((self.row.max() + 1, len(documents)), np.float32)
+        self.matrix[self.row[ids[dense]], owners[dense]] = weights[dense]
+        ids, owners, weights = ids[~dense], owners[~dense], weights[~dense]
         order = np.argsort(ids, kind="stable")
         self.weights, self.owners = weights[order], owners[order]
         self.first = np.searchsorted(ids[order], np.arange(IDS + 1)).tolist()
 
-    def neighbours(self, document: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a term with this one, best first."""
-        lists = [slice(self.first[term], self.first[term + 1]) for term in self.queries[document]]
-        scores = np.bincount(np.concatenate([self.owners[part] for part in lists]), np.concatenate([self.weights[part] for part in lists]), len(unused))
+    def scores(self, document: int) -> np.ndarray:
+        """BM25 scores of all documents for this one's ids."""
+        ids = self.queries[document]
+        rows = self.row[ids]
+        scores = self.matrix[rows[rows >= 0]].sum(axis=0)
+        if lists := [slice(self.first[id_], self.first[id_ + 1]) for id_ in ids[rows < 0].tolist()]:
+            scores = scores + np.bincount(np.concatenate([self.owners[part] for part in lists]), np.concatenate([self.weights[part] for part in lists]), len(scores))
+        return scores
+
+    def neighbours(self, document: int, unused: np.ndarray, at_first: int = 32) -> Iterator[int]:
+        """Unused documents that share an id with this one, best first.  Those
+        after the best ``at_first`` are sorted only when asked for."""
+        scores = self.scores(document)
         found = np.flatnonzero((scores > 0) & unused)
-        return found[np.argsort(-scores[found], kind="stable")]
+        below = -scores[found]
+        parts = [np.arange(len(found))]
+        if len(found) > at_first:
+            parts = np.split(np.argpartition(below, at_first), [at_first])
+        for part in parts:
+            yield from found[part[np.argsort(below[part], kind="stable")]].tolist()
 
 
-def windows(documents: list[np.ndarray], idf: np.ndarray, capacity: int) -> Iterator[list[tuple[int, int, int]]]:
+def windows(documents: list[np.ndarray], idf: np.ndarray, mean_length: float, capacity: int) -> Iterator[list[tuple[int, int, int]]]:
     """Windows as lists of pieces (document, start, length)."""
-    index, unused = Bm25Index(documents, idf), np.ones(len(documents), bool)
+    index, unused = Bm25Index(documents, idf, mean_length), np.ones(len(documents), bool)
     window: list[tuple[int, int, int]] = []
     room, next_unused, queue = capacity, 0, iter(())
     for _ in range(len(documents)):
-        document = next((int(d) for d in queue if unused[d]), None)
+        document = next((d for d in queue if unused[d]), None)
         if document is None:
             while not unused[next_unused]:
                 next_unused += 1
             document = next_unused
         if not window:
-            queue = iter(index.neighbours(document, unused))
+            queue = index.neighbours(document, unused)
         unused[document] = False
         start = 0
         while start < len(documents[document]):
@@ -82,7 +113,7 @@ def windows(documents: list[np.ndarray], idf: np.ndarray, capacity: int) -> Iter
             if room == 0:
                 yield window
                 window, room = [], capacity
-                queue = iter(index.neighbours(document, unused)) if start < len(documents[document]) else iter(())
+                queue = index.neighbours(document, unused) if start < len(documents[document]) else iter(())
     left = capacity - room
     while left:  # the largest power of two that is left, again and again
         size = 1 << (left.bit_length() - 1)
@@ -152,6 +183,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
     df[found["id"].to_numpy()] = found["n"].to_numpy()
     n_docs = df[end_id]  # every document ends in it
     idf = np.log1p((n_docs - df + 0.5) / (df + 0.5))
+    mean_length = (shards.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, n: total + n))).first()[0] or 0) / max(n_docs, 1)
 
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +191,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
                 ids = np.frombuffer(ids.as_buffer(), "<u2")
                 documents = np.split(ids, np.cumsum(lengths.values.to_numpy())[:-1])
                 rows = []
-                for number, window in enumerate(windows(documents, idf, capacity), shard.as_py() * SEQUENCES_PER_SHARD):
+                for number, window in enumerate(windows(documents, idf, mean_length, capacity), shard.as_py() * SEQUENCES_PER_SHARD):
                     offset = 0
                     for document, start, length in window:
                         piece = documents[document][start:start + length]
