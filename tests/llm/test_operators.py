@@ -1,6 +1,7 @@
 """Every corpus operator against a brute-force version, an exact round trip or
 built cases, on rows that include nulls, empty and very long texts."""
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -84,6 +85,18 @@ def test_neighbours_are_scored_by_all_shared_ids():
         assert sorted(found) == np.flatnonzero(expected).tolist() and (np.diff(expected[found]) < 1e-3).all()
 
 
+def test_related_documents_share_a_shard_wherever_they_stand(spark, vocabulary):
+    rng = random.Random(2)
+    topics = [["".join(rng.choice("abcdefghilmnoprstu") for _ in range(6)) for _ in range(60)] for _ in range(4)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(topics[i % 4], k=80))) for i in range(800)], "doc_id long, text string").repartition(4)
+    pieces = packing.pack(docs, vocabulary, capacity=1024, shard_tokens=20_000).toPandas()
+    assert pieces["doc_id"].nunique() == 800
+    shard = pieces["sequence_id"] // packing.SEQUENCES_PER_SHARD
+    assert shard.nunique() > 4
+    largest = pieces.groupby([shard, pieces["doc_id"] % 4])["length"].sum().groupby(level=0).max()
+    assert largest.sum() > 0.8 * pieces["length"].sum()  # most of each shard is about one topic
+
+
 def test_training_order_is_a_permutation_and_reads_back(corpus, nothing, vocabulary, tmp_path):
     for size in (1, 2, 7, 1000):
         assert sorted(training_order.feistel(np.arange(size), size, key=3)) == list(range(size))

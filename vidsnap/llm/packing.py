@@ -1,7 +1,8 @@
 """Packing documents into training sequences next to related documents.
 
-Documents are tokenized and dealt into shards of a few million tokens, each
-stored as one row.  Each shard has an inverted index with BM25 weights.  A seed document opens a window
+Documents are tokenized, sorted by content (see ``routing``) and cut into shards
+of a few million tokens, so related documents share a shard however large the
+corpus is.  Each shard has an index with BM25 weights.  A seed document opens a window
 and retrieves its best unused neighbours from the index, which fill the window
 one by one; the document that reaches the window's end is cut there and its
 rest is the next seed.  Every window is therefore full.  The last one of a shard
@@ -19,16 +20,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import routing
+from .bytescan import mixed
 from .tokens import encoded
 from .workspace import Workspace
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 K1, B = 1.2, 0.75
-SHARDS_PER_TASK = 1 << 20
+SHARDS_PER_TASK = CHUNKS_PER_TASK = 1 << 20
 SEQUENCES_PER_SHARD = 1 << 22
 IDS = 1 << 16  # ids have 16 bits
 DENSE = 8  # an id is common if one in so many documents has it
-SHARD = "shard bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary, holders binary"
+CHUNK = "chunk bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary, holders binary"
+CHUNK_TOKENS = 3_000_000
+#: A document's sorting key: its path in the tree, its two strongest ids, and a
+#: mark that only tells equal documents apart.
+MARK_BITS = 19
+LOW_BITS = MARK_BITS + 32
+#: So many documents at least, and for each shard, show where to cut.
+SAMPLE, SAMPLE_PER_SHARD = 20_000, 100
+ROUTED_TOGETHER = 500
 #: Rows of a few megabytes: row groups and pages are closed after any row.
 LARGE_ROWS = {"parquet.block.size": 32 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 
@@ -139,6 +150,18 @@ def holders(documents: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, list[np.ndarray]]]:
+    """Number, ``doc_id`` values and token ids of the documents of each chunk."""
+    for batch in batches:
+        for chunk, doc_ids, lengths, ids in zip(*(batch.column(name) for name in ("chunk", "doc_ids", "lengths", "ids"))):
+            yield chunk.as_py(), doc_ids.values, np.split(np.frombuffer(ids.as_buffer(), "<u2"), np.cumsum(lengths.values.to_numpy())[:-1])
+
+
+def _marks(chunk: int, n: int) -> np.ndarray:
+    """A pseudo-random number of MARK_BITS bits for each document of a chunk."""
+    return (mixed(np.arange(n, dtype=np.uint64) + np.uint64(chunk << 24)) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+
+
 def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2, shard_tokens: int = 3_000_000) -> DataFrame:
     """Pack all rows of ``docs`` (``doc_id``, ``text``) into sequences of at
     most ``capacity`` tokens, a power of two.
@@ -151,10 +174,10 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
     work = Workspace(docs.sparkSession, "packing")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, filled, doc_ids, documents = TaskContext.get().partitionId() * SHARDS_PER_TASK, 0, [], []
+        chunk, filled, doc_ids, documents = TaskContext.get().partitionId() * CHUNKS_PER_TASK, 0, [], []
 
         def take() -> pa.RecordBatch:
-            columns = {"shard": [shard], "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())), "lengths": [[len(ids) for ids in documents]],
+            columns = {"chunk": [chunk], "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())), "lengths": [[len(ids) for ids in documents]],
                        "ids": [np.concatenate(documents).tobytes()], "holders": [holders(documents).tobytes()]}
             return pa.RecordBatch.from_pydict(columns)
 
@@ -163,41 +186,81 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
                 doc_ids.append(doc_id)
                 documents.append(ids)
                 filled += len(ids)
-                if filled >= shard_tokens:
+                if filled >= CHUNK_TOKENS:
                     yield take()
-                    shard, filled, doc_ids, documents = shard + 1, 0, [], []
+                    chunk, filled, doc_ids, documents = chunk + 1, 0, [], []
         if documents:
             yield take()
 
-    shards = work.save(docs.select("doc_id", "text").mapInArrow(tokenize, SHARD), "shards", **LARGE_ROWS)
+    chunks = work.save(docs.select("doc_id", "text").mapInArrow(tokenize, CHUNK), "chunks", **LARGE_ROWS)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(IDS, np.int64)
+        total, tokens = np.zeros(IDS, np.int64), 0
         for batch in batches:
+            tokens += sum(len(ids.as_buffer()) // 2 for ids in batch.column("ids"))
             for counts in batch.column("holders"):
                 total += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([-1, *np.flatnonzero(total)]), pa.array([tokens, *total[total > 0]])], names=["id", "n"])
 
-    found = shards.select("holders").mapInArrow(frequencies, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    df = np.zeros(IDS)
-    df[found["id"].to_numpy()] = found["n"].to_numpy()
+    found = chunks.select("ids", "holders").mapInArrow(frequencies, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    df = np.zeros(IDS + 1)
+    df[found["id"].to_numpy()] = found["n"].to_numpy()  # the number of tokens, id -1, comes last
+    df, tokens = df[:-1], int(df[-1])
     n_docs = df[end_id]  # every document ends in it
     idf = np.log1p((n_docs - df + 0.5) / (df + 0.5))
-    mean_length = (shards.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, n: total + n))).first()[0] or 0) / max(n_docs, 1)
+    mean_length = tokens / max(n_docs, 1)
+    n_shards = max(1, round(tokens / shard_tokens))
+    share = min(1.0, max(SAMPLE, SAMPLE_PER_SHARD * n_shards) / max(n_docs, 1))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, _, documents in _unpacked(batches):
+            mark = _marks(chunk, len(documents))
+            if picked := np.flatnonzero(mark < share * (1 << MARK_BITS)).tolist():
+                some = [documents[i] for i in picked]
+                vectors, strongest = routing.described(*weighted_ids(some, idf, mean_length))
+                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in vectors], pa.binary()), pa.array(strongest << MARK_BITS | mark[picked]), pa.array([len(ids) for ids in some])], names=["vector", "low", "tokens"])
+
+    tree, bounds = routing.Tree([]), np.zeros(0, np.int64)
+    if n_shards > 1:
+        sample = chunks.select("chunk", "doc_ids", "lengths", "ids").mapInArrow(describe, "vector binary, low bigint, tokens bigint").orderBy("low").toArrow()
+        vectors = np.frombuffer(b"".join(sample["vector"].to_pylist()), np.float32).reshape(-1, routing.DIMENSIONS)
+        tree = routing.fit(vectors[np.linspace(0, len(vectors) - 1, min(len(vectors), SAMPLE)).astype(int)])
+        bounds = routing.cuts(tree.path(vectors) << LOW_BITS | sample["low"].to_numpy(), sample["tokens"].to_numpy(), n_shards)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, doc_ids, documents in _unpacked(batches):
+            for first in range(0, len(documents), ROUTED_TOGETHER):
+                some = documents[first:first + ROUTED_TOGETHER]
+                mark = _marks(chunk, len(documents))[first:first + ROUTED_TOGETHER]
+                key = mark
+                if n_shards > 1:
+                    vectors, strongest = routing.described(*weighted_ids(some, idf, mean_length))
+                    key = tree.path(vectors) << LOW_BITS | strongest << MARK_BITS | mark
+                yield pa.RecordBatch.from_arrays([pa.array(np.searchsorted(bounds, key, side="right").astype(np.int32)), pa.array(key), doc_ids[first:first + ROUTED_TOGETHER], pa.array([ids.tobytes() for ids in some], pa.binary())], names=["shard", "key", "doc_id", "ids"])
 
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, filled, doc_ids, documents = TaskContext.get().partitionId() * SHARDS_PER_TASK, 0, [], []
+
+        def take() -> pa.RecordBatch:
+            rows = []
+            for number, window in enumerate(windows(documents, idf, mean_length, capacity), shard * SEQUENCES_PER_SHARD):
+                offset = 0
+                for document, start, length in window:
+                    piece = documents[document][start:start + length]
+                    rows.append((doc_ids[document], start, length, zlib.crc32(piece.astype("<u4").tobytes()), len(documents[document]), number, offset))
+                    offset += length
+            return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], names=[column.split()[0] for column in PIECES.split(", ")])
+
         for batch in batches:
-            for shard, doc_ids, lengths, ids in zip(*(batch.column(name) for name in ("shard", "doc_ids", "lengths", "ids"))):
-                ids = np.frombuffer(ids.as_buffer(), "<u2")
-                documents = np.split(ids, np.cumsum(lengths.values.to_numpy())[:-1])
-                rows = []
-                for number, window in enumerate(windows(documents, idf, mean_length, capacity), shard.as_py() * SEQUENCES_PER_SHARD):
-                    offset = 0
-                    for document, start, length in window:
-                        piece = documents[document][start:start + length]
-                        rows.append((document, start, length, zlib.crc32(piece.astype("<u4").tobytes()), len(documents[document]), number, offset))
-                        offset += length
-                owners, *others = map(pa.array, zip(*rows))
-                yield pa.RecordBatch.from_arrays([doc_ids.values.take(owners), *others], names=[column.split()[0] for column in PIECES.split(", ")])
-
-    return shards.drop("holders").mapInArrow(pack_shards, PIECES)
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
+                doc_ids.append(doc_id)
+                documents.append(np.frombuffer(ids, "<u2"))
+                filled += len(documents[-1])
+                if filled >= 2 * shard_tokens:  # shards are cut by a sample, so their sizes differ
+                    yield take()
+                    shard, filled, doc_ids, documents = shard + 1, 0, [], []
+        if documents:
+            yield take()
+
+    routed = chunks.select("chunk", "doc_ids", "lengths", "ids").mapInArrow(route, "shard int, key bigint, doc_id bigint, ids binary")
+    return routed.repartitionById(n_shards, "shard").sortWithinPartitions("key", "doc_id").select("doc_id", "ids").mapInArrow(pack_shards, PIECES)
