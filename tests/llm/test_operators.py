@@ -199,6 +199,20 @@ def test_benchmark_passages_are_found_also_reworded(spark, corpus, nothing):
     assert decontamination.search(nothing, benchmark).count() == 0 == decontamination.search(docs, benchmark.limit(0)).count()
 
 
+def test_copied_items_are_found_in_a_corpus_of_any_size(spark, monkeypatch):
+    common = [f"word{i}" for i in range(40)]
+    rng = random.Random(8)
+    item = " ".join(common[:15])
+    around = lambda: " ".join(f"other{rng.randrange(50)}" for _ in range(60))
+    rows = [f"{around()} {item} {around()}" if i < 5 else " ".join(rng.sample(common, 12)) + " " + around() for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    count = decontamination.document_frequencies
+    for times in (1, 1_000_000):
+        monkeypatch.setattr(decontamination, "document_frequencies", lambda *a, times=times: tuple(times * n for n in count(*a)))
+        assert {r["doc_id"] for r in decontamination.search(docs, benchmark).collect()} == set(range(5))
+
+
 @pytest.mark.parametrize("text", ["It's  3rd-rate, isn't it?", "a\x1cb <|endoftext|>", "Σας İstanbul ǅ é", "", "don't… 你好 1²3",
                                   "Ab,### c.!? é''d --x a_b) [z] $$$ w&&& v%~`\\ u<> t</w> s|||| r\"! ## k=\"v\""])
 def test_tokens_equal_the_vocabulary_s_own(vocabulary, text):

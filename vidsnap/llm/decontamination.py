@@ -3,8 +3,9 @@
 Passages are vectors of word weights (TF-IDF, with document frequencies over the
 whole corpus).  A distributed randomised SVD of benchmark items and sampled
 passages gives a latent space; every passage of every document is projected into
-it and compared with the items by cosine.  For the candidates, the longest
-common subsequence of words and the item's answer decide.
+it and compared with the items: how much of the item's weight, or of its own, is
+common to both.  Words around a copied item therefore don't hide it.  For the
+candidates, the longest common subsequence of words and the item's answer decide.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from .bytescan import Block, blocks, find, ranges, span_hash
 from .sampling import bounded
 
-PASSAGE, STRIDE = 32, 16
+STRIDE = 16
+PASSAGE = 2 * STRIDE
 ROWS_PER_PART = 256
 MATCH = "array<struct<item_id: bigint, cosine: double, common: double, answer: boolean>>"
 
@@ -45,6 +47,10 @@ class Item:
             self.places[word] = self.places.get(word, 0) | 1 << i
         self.answer = self.words[-max(3, min(8, len(self.words) // 4)):]
 
+    def common_at_most(self, words: list[int]) -> float:
+        """The share of the item's words that occur at all."""
+        return sum(self.places[word].bit_count() for word in self.places.keys() & set(words)) / len(self.words)
+
     def common(self, words: list[int]) -> float:
         """Length of the longest common subsequence, as a share of the item."""
         full = (1 << len(self.words)) - 1
@@ -65,7 +71,10 @@ class Item:
 
 @dataclass
 class Model:
-    """Sorted words with their weights and latent vectors, and the items."""
+    """Sorted words with their weights and latent vectors, and the items.
+
+    ``most`` is what each word can add to the product with any item at most.
+    """
 
     words: np.ndarray
     weights: np.ndarray
@@ -73,6 +82,7 @@ class Model:
     rare: float
     items: list[Item]
     item_latent: np.ndarray
+    most: np.ndarray
 
 
 def document_frequencies(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
@@ -163,54 +173,63 @@ def fit(docs: DataFrame, benchmark: list[tuple[int, str]], sample_rows: int = 20
     sample = bounded(docs.filter("text IS NOT NULL"), sample_rows).select("text", F.lit(1.0).alias("weight"))
     known = spark.createDataFrame([(text, 10.0) for _, text in benchmark if text], "text string, weight double")
     latent = latent_space(sample.unionByName(known).repartition(tasks), words, weights, min(rank, len(words)))
-    vectors = []
+    vectors, times = [], np.zeros(len(words))
     for item in items:
         at = find(words, item.words)
-        vector = weights[at] @ latent[at]
-        vectors.append(vector / max(np.linalg.norm(vector), 1e-9))
-    return Model(words, weights.astype(np.float32), latent, float(np.log(total + 1)), items, np.array(vectors, np.float32))
+        vectors.append(weights[at] @ latent[at])
+        times = np.maximum(times, np.bincount(at, minlength=len(words)))
+    return Model(words, weights.astype(np.float32), latent, float(np.log(total + 1)), items, np.array(vectors, np.float32), times * weights ** 2)
 
 
-def _matches(block: Block, model: Model, cosine: float) -> list[list[dict]]:
+def _matches(block: Block, model: Model, overlap: float) -> list[list[dict]]:
     hashes, first_word = _words(block)
     out: list[list[dict]] = [[] for _ in range(block.last - block.first)]
     at = find(model.words, hashes)
     weight = np.where(at >= 0, model.weights[at], model.rare)
     energy = np.concatenate([[0.0], np.cumsum(np.square(weight, dtype=float))])
-    shared = np.concatenate([[0.0], np.cumsum(np.where(at >= 0, np.square(weight, dtype=float), 0))])
+    most = np.concatenate([[0.0], np.cumsum(np.where(at >= 0, model.most[at], 0))])
+    item_energy = np.maximum(np.square(model.item_latent).sum(axis=1), 1e-9)
     n_words = np.diff(first_word)
     counts = np.where(n_words > 0, 1 + -(-np.maximum(n_words - PASSAGE, 0) // STRIDE), 0)
     row = np.repeat(np.arange(len(n_words)), counts)
     start = first_word[row] + STRIDE * ranges(np.zeros(len(counts), np.int64), counts)
     end = np.minimum(start + PASSAGE, first_word[row + 1])
-    norm = np.sqrt(energy[end] - energy[start])
-    keep = np.flatnonzero(np.sqrt(np.maximum(shared[end] - shared[start], 0)) >= cosine * norm)  # no more than this can be common
-    for first in range(0, len(keep), 2048):
-        part = keep[first:first + 2048]
-        places = start[part][:, None] + np.arange(PASSAGE)
-        inside = places < end[part][:, None]
-        places = np.where(inside, places, 0)
-        inside &= at[places] >= 0
-        passage, _ = np.nonzero(inside)
-        terms = at[places[inside]]
-        firsts = np.searchsorted(passage, np.arange(len(part)))
-        vectors = np.add.reduceat(model.latent[terms] * model.weights[terms][:, None], np.minimum(firsts, len(terms) - 1), axis=0)
-        similar = vectors @ model.item_latent.T / norm[part][:, None]
-        for passage, item in zip(*np.nonzero(similar >= cosine)):
+    own_energy = energy[end] - energy[start]
+    common_at_most = most[end] - most[start]
+    keep = np.flatnonzero((common_at_most > 0) & (common_at_most >= overlap * np.minimum(own_energy, item_energy.min())))
+    scaled = np.concatenate([model.latent * model.weights[:, None], np.zeros((1, model.latent.shape[1]), np.float32)])  # the last row is for other words
+    for first in range(0, len(keep), 1024):
+        part = keep[first:first + 1024]
+        halves, which_half = np.unique(np.concatenate([start[part], np.minimum(start[part] + STRIDE, end[part])]), return_inverse=True)
+        stop = first_word[np.searchsorted(first_word, halves, side="right").clip(max=len(first_word) - 1)]
+        sums = np.zeros((len(halves), scaled.shape[1]), np.float32)
+        for place in range(STRIDE):
+            inside = halves + place < stop
+            sums += scaled[np.where(inside, at[np.where(inside, halves + place, 0)], -1)]
+        vectors = sums[which_half[:len(part)]]
+        longer = start[part] + STRIDE < end[part]
+        vectors[longer] += sums[which_half[len(part):][longer]]
+        product = vectors @ model.item_latent.T
+        for passage, item in zip(*np.nonzero(product >= overlap * np.minimum(own_energy[part][:, None], item_energy))):
             found, which = out[row[part[passage]]], model.items[item]
             if any(match["item_id"] == which.item_id for match in found):
                 continue
             doc, length = row[part[passage]], len(which.words)
             around = hashes[max(first_word[doc], start[part[passage]] - length):min(first_word[doc + 1], end[part[passage]] + length)]
-            common, answer = which.common(around.tolist()), which.answered(around)
-            if common >= 0.8 or (common >= 0.6 and answer):
-                found.append({"item_id": which.item_id, "cosine": float(similar[passage, item]), "common": common, "answer": answer})
+            words = around.tolist()
+            if which.common_at_most(words) < 0.6 or (common := which.common(words)) < 0.6:
+                continue
+            answer = which.answered(around)
+            if common >= 0.8 or answer:
+                cosine = product[passage, item] / max(np.linalg.norm(vectors[passage]) * np.sqrt(item_energy[item]), 1e-9)
+                found.append({"item_id": which.item_id, "cosine": float(cosine), "common": common, "answer": answer})
     return out
 
 
-def matcher(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, block_items: int = 256):
-    """A column function from a text to its benchmark matches: item, cosine,
-    share of the item's words found in order, and whether its answer was.
+def matcher(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.35, block_items: int = 256):
+    """A column function from a text to its benchmark matches: item, cosine of
+    its words with the passage's benchmark words, share of the item's words found
+    in order, and whether its answer was.
 
     ``benchmark`` (``item_id``, ``text``) is handled in blocks of about
     ``block_items`` items, each with a latent space of its own.  Null and empty
@@ -227,7 +246,7 @@ def matcher(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, block_i
         out = [[] for _ in range(len(texts))]
         for block in blocks(texts):
             for model in shared.value:
-                for row, found in enumerate(_matches(block, model, cosine), block.first):
+                for row, found in enumerate(_matches(block, model, overlap), block.first):
                     out[row] += found
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("cosine", pa.float64()), ("common", pa.float64()), ("answer", pa.bool_())])))
 
