@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 from ..sources.tables import load
-from . import decontamination, language, near_duplicates, packing, quality, repeated_text, secrets, toxicity, training_order, url_filter
+from . import decontamination, language, near_duplicates, packing, phrase_fingerprints, pivot_clustering, quality, ranked_search, repeated_text, secrets, toxicity
+from . import training_order, url_filter
 from .sampling import fold
 
 
@@ -84,3 +85,18 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the benchmark items that documents contain or paraphrase."""
     return decontamination.search(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for every benchmark item."""
+    return ranked_search.search(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings around sixteen centroids."""
+    return pivot_clustering.cluster(load(spark, data_dir, "embeddings"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, an edited copy of it and the next document."""
+    return phrase_fingerprints.compare_edited(load(spark, data_dir, "documents"))
