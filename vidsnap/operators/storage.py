@@ -138,3 +138,32 @@ def size_batches(captures: DataFrame, step: int, limit: int) -> DataFrame:
     batches = (chunks.repartition(1).sortWithinPartitions("chunk")
                .mapInPandas(_fold_batches(limit), "chunk bigint, batch bigint"))
     return rows.join(batches, "chunk").select("capture_id", "chunk", "batch")
+
+
+def _first_of_each_batch(step_bytes: pd.DataFrame, limit: int) -> list[int]:
+    starts, filled = [], limit
+    for first, size in step_bytes.sort_values("chunk")[["first_id", "chunk_bytes"]].itertuples(index=False):
+        if filled >= limit:
+            starts.append(int(first))
+            filled = 0
+        filled += int(size)
+    return starts
+
+
+def day_batches(captures: DataFrame, step: int, limit: int) -> DataFrame:
+    """For each ``day``, the smallest capture id of every export batch
+    (``starts``): the rule of ``size_batches`` over that day's captures alone.
+
+    ``captures`` has ``day``, ``capture_id`` and ``data``.  A day's chunks, one row
+    per ``step`` captures, are folded in order; days are folded side by side.
+    """
+    rows = captures.select("day", "capture_id", F.coalesce(F.octet_length("data"), F.lit(0)).alias("bytes"))
+    rows = with_positions(rows, [F.col("day"), F.col("capture_id")])
+    first = rows.groupBy("day").agg(F.min("position").alias("first"))
+    chunk = F.floor((F.col("position") - F.col("first")) / F.lit(step)).alias("chunk")
+    chunks = rows.join(first, "day").groupBy("day", chunk).agg(F.sum("bytes").alias("chunk_bytes"), F.min("capture_id").alias("first_id"))
+
+    def fold(key: tuple, day: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"day": [key[0]], "starts": [_first_of_each_batch(day, limit)]})
+
+    return chunks.groupBy("day").applyInPandas(fold, "day date, starts array<bigint>")
