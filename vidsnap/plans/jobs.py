@@ -20,6 +20,7 @@ from vidsnap.operators import audits
 from vidsnap.operators import captures as cap
 from vidsnap.operators import documents as docs
 from vidsnap.operators import learning
+from vidsnap.operators import payloads
 from vidsnap.operators import storage as store
 from vidsnap.operators import snapshots as snap
 from vidsnap.operators import worklist as wl
@@ -483,3 +484,14 @@ def weekly_region_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_first_capture_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between each post's first sighting and its first usable capture."""
     return audits.first_capture_gap(load(spark, data_dir, "manifest"), load(spark, data_dir, "captures"))
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and types found in the captured documents of each valid day."""
+    captures = snap.with_day(load(spark, data_dir, "captures")).where(F.col("day_date").isNotNull())
+    return payloads.field_profile(captures.select(F.col("day_date").alias("day"), "data"))
+
+
+def author_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every handle, nickname and verified state of each author, with dates."""
+    return analytics.author_profile_history(load(spark, data_dir, "loaded_posts"))
