@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vidsnap.functions import dates, jsonfuncs as J
 from vidsnap.functions.text import strip_ws_or_null
-from vidsnap.schemas import ITEM_SUB_OBJECTS, PAYLOAD_FIELDS, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
+from vidsnap.schemas import ITEM_SUB_OBJECTS, PAYLOAD_COLUMNS, PAYLOAD_FIELDS, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
 
 # <day> folder of a raw capture path.
 _CAPTURE_DAY = "^raw/[^/]*/([^/]*)/raw_data/[^/]*\\z"
@@ -209,22 +209,53 @@ def stage_frame(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def snapshots_with_quarantine(spark, captures: DataFrame, manifest: DataFrame, run_date: str,
-                              work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Snapshot rows and rejected captures of one day from one parse.
+def staged_snapshots(captures: DataFrame, manifest: DataFrame, work_dir: str, run_date: str | None = None,
+                     keep: tuple[str, ...] = ("capture_id", "file_path")) -> tuple[DataFrame, DataFrame]:
+    """Snapshot rows and rejected captures from one parse.
 
-    The day's classified captures are staged under ``work_dir/classified``;
-    the rejects are written to ``work_dir/quarantine``.  Returns the
-    (lazy) snapshot rows and the quarantine as read back."""
+    ``captures`` have ``day`` (text), ``share_url``, ``data`` and the columns
+    ``keep``.  They are classified and staged under ``work_dir/classified``; the
+    rejects are written to ``work_dir/quarantine`` with their reason.  Returns the (lazy)
+    snapshot rows with ``day`` in front, identical ones collapsed within a day, and the
+    quarantine as read back."""
     import os
 
-    classified = classify(with_day(captures_on(captures, run_date))).select(
-        "capture_id", "file_path", "share_url", "day", "item", "reject_reason")
-    staged = stage_frame(classified, os.path.join(work_dir, "classified"))
-    rejected = staged.where(F.col("reject_reason").isNotNull()).select(
-        "capture_id", "file_path", "share_url", F.col("reject_reason").alias("reason"))
+    staged = stage_frame(classify(captures).select(*keep, "share_url", "day", "item", "reject_reason"),
+                         os.path.join(work_dir, "classified"))
     quarantine_path = os.path.join(work_dir, "quarantine")
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    accepted = staged.where(F.col("reject_reason").isNull())
-    rows = enrich_and_flatten(accepted, manifest, run_date).dropDuplicates().select(*SNAPSHOT_COLUMNS)
-    return rows, spark.read.parquet(quarantine_path)
+    staged.where(F.col("reject_reason").isNotNull()).select(
+        *keep, "share_url", F.col("reject_reason").alias("reason")).write.mode("overwrite").parquet(quarantine_path)
+    rows = enrich_and_flatten(staged.where(F.col("reject_reason").isNull()), manifest, run_date).dropDuplicates()
+    return rows, captures.sparkSession.read.parquet(quarantine_path)
+
+
+def snapshots_with_quarantine(spark, captures: DataFrame, manifest: DataFrame, run_date: str,
+                              work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Snapshot rows and rejected captures of one day (see ``staged_snapshots``)."""
+    rows, rejected = staged_snapshots(with_day(captures_on(captures, run_date)), manifest, work_dir, run_date)
+    return rows.select(*SNAPSHOT_COLUMNS), rejected
+
+
+def source_differences(files: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per day and URL, whether its post was captured as a file, as a page or
+    both, and in which payload columns the two then differ.
+
+    Both inputs have ``day`` (text), ``share_url`` and ``data``.  A column differs when
+    its distinct values, null included, are not the same in both.  Values are compared
+    one per row, so repeated captures of a busy URL collapse before the shuffle."""
+    columns = ["day", "share_url", "data"]
+    both = files.select(*columns, F.lit(True).alias("_file")).unionByName(pages.select(*columns, F.lit(False).alias("_file")))
+    accepted = J.where_fenced(classify(both.where(F.col("share_url").isNotNull())), F.col("reject_reason").isNull())
+    rows = accepted.select("day", "share_url", "_file", *payload_columns(F.col("item")))
+    values = rows.select("day", "share_url", "_file", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("value")) for name in PAYLOAD_COLUMNS])).alias("_v"))
+    found = values.groupBy("day", "share_url", "_v.name", "_v.value").agg(
+        F.bool_or("_file").alias("in_file"), F.bool_or(~F.col("_file")).alias("in_page"))
+    posts = found.groupBy("day", "share_url").agg(
+        F.bool_or("in_file").alias("in_file"), F.bool_or("in_page").alias("in_page"),
+        F.array_sort(F.collect_set(F.when(F.col("in_file") != F.col("in_page"), F.col("name")))).alias("differing"))
+    in_both = F.col("in_file") & F.col("in_page")
+    return posts.select(
+        dates.strict_date(F.col("day")).alias("day"), "share_url",
+        F.when(in_both, F.lit("both")).when(F.col("in_file"), F.lit("file_only")).otherwise(F.lit("page_only")).alias("presence"),
+        F.when(in_both, F.col("differing")).alias("differing"))

@@ -24,6 +24,7 @@ from vidsnap.operators import payloads
 from vidsnap.operators import storage as store
 from vidsnap.operators import snapshots as snap
 from vidsnap.operators import worklist as wl
+from vidsnap.schemas import SNAPSHOT_COLUMNS
 from vidsnap.session import scratch_dir
 from vidsnap.sinks import worklist as wl_sink
 from vidsnap.sources import files
@@ -495,3 +496,34 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every handle, nickname and verified state of each author, with dates."""
     return analytics.author_profile_history(load(spark, data_dir, "loaded_posts"))
+
+
+def snapshot_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and post, the payload columns in which its fetched page and its
+    stored capture file differ."""
+    files = snap.with_day(load(spark, data_dir, "captures")).where(F.col("day_date").isNotNull())
+    pages = J.filter_once(cap.page_extract(load(spark, data_dir, "page_captures")), F.col("status") == "ok")
+    return snap.source_differences(files, pages.withColumnRenamed("scrape_date", "day"))
+
+
+def crawl_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Snapshot rows of all days from everything fetched, video pages and
+    photo responses together, one capture per post and day.
+
+    Under ``output_dir`` are kept: ``rejected_pages`` and ``failed_requests`` with
+    their status, the chosen ``envelopes`` by day, and the ``quarantine`` of those that
+    could not become rows, with the reason."""
+    out = output_dir or scratch_dir(spark, "crawl-snapshots")
+    pages = snap.stage_frame(cap.page_extract(load(spark, data_dir, "page_captures"), "fetched_at"), os.path.join(out, "pages"))
+    responses = snap.stage_frame(cap.triage(load(spark, data_dir, "api_responses")), os.path.join(out, "responses"))
+    pages.where(F.col("status") != "ok").select("page_id", "share_url", "scrape_date", "status").write.mode(
+        "overwrite").parquet(os.path.join(out, "rejected_pages"))
+    responses.where(~F.col("accepted")).select("request_id", "share_url", "attempts_used", "outcome").write.mode(
+        "overwrite").parquet(os.path.join(out, "failed_requests"))
+    stored = os.path.join(out, "envelopes")
+    chosen = cap.latest_fetches(pages, responses)
+    chosen.write.mode("overwrite").partitionBy("scrape_date").parquet(stored)
+    envelopes = spark.read.schema(chosen.schema).option("basePath", stored).parquet(stored)
+    rows, _ = snap.staged_snapshots(envelopes.withColumn("day", F.col("scrape_date")), load(spark, data_dir, "manifest"), out,
+                                    keep=("is_page", "id"))
+    return rows.select(*SNAPSHOT_COLUMNS)
