@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vidsnap.functions import dates, ids, jsonfuncs as J
 from vidsnap.functions.text import strip_ws_or_null
 from vidsnap.operators import snapshots as snap
+from vidsnap.operators.worklist import raw_capture_path
 from vidsnap.schemas import PAYLOAD_COLUMNS
 
 
@@ -117,3 +118,47 @@ def first_capture_gap(manifest: DataFrame, captures: DataFrame) -> DataFrame:
     first = first.groupBy("post_id").agg(F.min("day_date").alias("first_capture"))
     return seen.join(first, "post_id", "left").select(
         "post_id", "first_seen", "first_capture", F.datediff("first_capture", "first_seen").alias("gap_days"))
+
+
+def capture_outcomes(captures: DataFrame) -> DataFrame:
+    """What the latest capture of each file shows: ``file_path``,
+    ``capture_id`` and ``outcome`` (unreadable, login_gated, unavailable, rejected, no_post
+    or captured, first that applies).  Documents are judged where they are read; only
+    the verdicts are grouped."""
+    has_post = F.coalesce(J.key_count(F.col("item")) > 0, F.lit(False))
+    outcome = (F.when(F.col("_class") != "other", F.col("_class"))
+               .when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
+               .when(~has_post, F.lit("no_post")).otherwise(F.lit("captured")))
+    judged = snap.classify(captures).withColumn("_class", payload_class(F.col("v"))).select(
+        "file_path", "capture_id", "modified_at", outcome.alias("outcome"))
+    latest = F.max_by(F.struct("capture_id", "outcome"), F.struct("modified_at", "capture_id"))
+    return judged.groupBy("file_path").agg(latest.alias("r")).select("file_path", "r.*")
+
+
+def revisit_outcomes(manifest: DataFrame, captures: DataFrame) -> DataFrame:
+    """How every due visit ended, one row per worklist row with a valid job
+    date and a URL.  Keeps the row's ``first_seen_date`` and revisit flags."""
+    url = strip_ws_or_null(F.col("share_url"))
+    due = manifest.select("pos", dates.strict_date(F.col("job_date")).alias("job_date"), url.alias("url"),
+                          ids.post_id(url).alias("post_id"), "first_seen_date", "rescrape_3d", "rescrape_7d")
+    due = due.where(F.col("job_date").isNotNull() & F.col("url").isNotNull())
+    path = raw_capture_path(dates.week_label(F.col("job_date")), F.date_format("job_date", "yyyy-MM-dd"), F.col("post_id"))
+    found = due.withColumn("file_path", path).join(capture_outcomes(captures), "file_path", "left")
+    outcome = F.when(F.col("post_id").isNull(), F.lit("no_id")).otherwise(F.coalesce("outcome", F.lit("missing")))
+    return found.select("pos", "job_date", "post_id", outcome.alias("outcome"), "capture_id",
+                        "first_seen_date", "rescrape_3d", "rescrape_7d")
+
+
+def post_survival_weekly(visits: DataFrame) -> DataFrame:
+    """Per week of first sighting: posts still up on day 3 and on day 7, and
+    those taken down in between.  ``visits`` are rows of ``revisit_outcomes``; each post
+    counts once."""
+    day_3, day_7 = F.col("rescrape_3d") == "1", F.col("rescrape_7d") == "1"
+    seen = lambda day, outcome: F.coalesce(F.bool_or(day & (F.col("outcome") == outcome)), F.lit(False))
+    posts = visits.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(
+        dates.week_start(F.min(dates.strict_date(F.col("first_seen_date")))).alias("period"),
+        seen(day_3, "captured").alias("up_3d"), seen(day_7, "captured").alias("up_7d"), seen(day_7, "unavailable").alias("gone_7d"))
+    removed, stayed = F.count_if(F.expr("up_3d AND NOT up_7d AND gone_7d")), F.count_if(F.expr("up_3d AND up_7d"))
+    return posts.where(F.col("period").isNotNull()).groupBy("period").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if("up_3d").alias("up_3d"), F.count_if("up_7d").alias("up_7d"), removed.alias("removed"),
+        F.when(removed + stayed > 0, removed / F.nullif(removed + stayed, F.lit(0))).alias("removal_rate"))

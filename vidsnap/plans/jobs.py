@@ -527,3 +527,15 @@ def crawl_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
     rows, _ = snap.staged_snapshots(envelopes.withColumn("day", F.col("scrape_date")), load(spark, data_dir, "manifest"), out,
                                     keep=("is_page", "id"))
     return rows.select(*SNAPSHOT_COLUMNS)
+
+
+def revisit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every due visit ended, from captured to missing."""
+    found = audits.revisit_outcomes(load(spark, data_dir, "manifest"), load(spark, data_dir, "captures"))
+    return found.select("pos", "job_date", "post_id", "outcome", "capture_id")
+
+
+def post_survival_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts up on day 3 and day 7, and taken down in between, per week."""
+    return audits.post_survival_weekly(
+        audits.revisit_outcomes(load(spark, data_dir, "manifest"), load(spark, data_dir, "captures")))
