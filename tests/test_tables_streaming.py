@@ -83,6 +83,24 @@ def test_statements_report_affected_rows(spark, tmp_path):
     assert _multiset(result.table) == [("v", "c", "4"), ("w", "a", "10"), ("w", "b", "2")]
 
 
+def _files(table):
+    return {folder: sorted(os.listdir(os.path.join(table, folder))) for folder in os.listdir(table) if "=" in folder}
+
+
+def test_statements_rewrite_only_the_weeks_they_hit(spark, tmp_path):
+    table = str(tmp_path / "weekly")
+    tbl.append_weekly(_rows(spark, [("u", "a", "1"), ("v", "b", "2"), ("w", "c", "3"), ("x", "d", "4"), (None, "e", "5")]), table)
+    before = _files(table)
+    statements = [jobs.Statement("delete", where="share_url IN ('b', 'e')"), jobs.Statement("update", where="share_url = 'c'", set={"period_web": "'y'"})]
+    result = jobs.snapshot_table_dml(spark, table, statements, str(tmp_path / "staging"))
+    assert result.affected == [2, 1]
+    assert _multiset(result.table) == [("u", "a", "1"), ("x", "d", "4"), ("y", "c", "3")]
+    after = _files(table)
+    assert all(after[f"period_web={week}"] == before[f"period_web={week}"] for week in "ux")
+    assert jobs.snapshot_table_dml(spark, table, [jobs.Statement("delete", where="share_url = 'no'")]).affected == [0]
+    assert jobs.snapshot_table_dml(spark, table, []).affected == [] and _files(table) == after
+
+
 T0 = dt.datetime(2024, 9, 18, 12, 0, 0)
 DOC = json.dumps({"itemInfo": {"itemStruct": {"id": "1", "desc": "#a #b", "statsV2": {"playCount": "5"}}}})
 
@@ -104,6 +122,20 @@ def test_capture_store_keeps_the_newest(spark, tmp_path):
                    "9.json": (4, "y", "2024-09-18", "9")}
 
 
+def test_capture_store_rewrites_only_days_with_newer_captures(spark, tmp_path):
+    store, day_1, day_2 = str(tmp_path / "store"), "2024-09-18", "2024-09-19"
+    first = _caps(spark, [(1, day_1, "7", 10, "new"), (2, day_2, "8", 0, "x"), (5, day_2, "9", 0, "kept")])
+    streaming.upsert_store(spark, first, store, str(tmp_path / "s1"))
+    before = _files(store)
+    late = _caps(spark, [(3, day_1, "7", 5, "old"), (4, day_2, "8", 0, "y"), (4, day_2, "8", 0, "y")])  # one row is there twice
+    streaming.upsert_store(spark, late, store, str(tmp_path / "s2"))
+    assert sorted((r["capture_id"], r["data"]) for r in streaming.read_store(spark, store).collect()) == [(1, "new"), (4, "y"), (5, "kept")]
+    assert _files(store)[f"day={day_1}"] == before[f"day={day_1}"]
+    again = _files(store)
+    streaming.upsert_store(spark, _caps(spark, [(1, day_1, "7", 0, "older")]), store, str(tmp_path / "s3"))
+    assert _files(store) == again
+
+
 def test_incremental_ingest_resumes_without_repeats(spark, tmp_path):
     source, table, cp = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "cp")
     manifest_dir = str(tmp_path / "tables")

@@ -47,7 +47,7 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Co
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
-def _among(column: str, values: list) -> Column:
+def among(column: str, values: list) -> Column:
     """True where ``column`` is one of ``values``, null included."""
     found = F.col(column).isin([value for value in values if value is not None])
     return found | F.col(column).isNull() if None in values else found
@@ -107,7 +107,7 @@ def dedup_weekly(spark: SparkSession, path: str, staging_path: str) -> int:
     weeks = [r[0] for r in repeated.select("period_web").distinct().collect()]
     if not weeks:
         return 0
-    hit = table.where(_among("period_web", weeks))
+    hit = table.where(among("period_web", weeks))
     staged = stage(hit.dropDuplicates(), staging_path, ["period_web"])
     removed = hit.count() - staged.count()
     overwrite_partitions(staged.select(*SNAPSHOT_COLUMNS), path, ["period_web"])
@@ -179,7 +179,7 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     if table_exists(spark, path):
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
         stored = spark.read.schema(updates.schema).option("basePath", path).parquet(path)
-        stored = stored.where(_among(partition_col, touched)).select(*cols).withColumn("_src", F.lit(0))
+        stored = stored.where(among(partition_col, touched)).select(*cols).withColumn("_src", F.lit(0))
         candidates = stored.unionByName(incoming)
     else:
         candidates = incoming
@@ -189,5 +189,44 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     overwrite_partitions(staged.select(*cols), path, [partition_col])
 
 
+def merge_newest(spark: SparkSession, path: str, updates: DataFrame, key: str, partition_col: str,
+                 newer: list[str], staging_path: str) -> None:
+    """Merge ``updates`` into a partitioned table that keeps one row per
+    ``key``, the one with the greatest ``newer`` columns; on a tie an update wins.
+
+    ``partition_col`` must follow from ``key``.  Which rows stay is decided on the key
+    and ``newer`` columns alone.  The other columns, whole documents for instance, are
+    only picked by a join, and only partitions in which an update wins are rewritten."""
+    narrow, columns = [key, partition_col, *newer], updates.columns
+    rows = updates.select(*narrow, F.lit(True).alias("_new"))
+    stored = None
+    if table_exists(spark, path):
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        stored = spark.read.schema(updates.schema).option("basePath", path).parquet(path).where(among(partition_col, touched))
+        rows = rows.unionByName(stored.select(*narrow, F.lit(False).alias("_new")))
+    last = rows.groupBy(key, partition_col).agg(F.max(F.struct(*newer, "_new")).alias("_last")).where("_last._new")
+    last = stage(last.select(key, partition_col, *[f"_last.{name}" for name in newer]), f"{staging_path}/winners")
+    chosen = updates.join(last, null_safe_match(updates, last, narrow), "left_semi")
+    if not updates.groupBy(*narrow).count().where("count > 1").isEmpty():
+        chosen = chosen.dropDuplicates([key])
+    if stored is not None:
+        changed = [r[0] for r in last.select(partition_col).distinct().collect()]
+        others = stored.where(among(partition_col, changed)).join(last, stored[key].eqNullSafe(last[key]), "left_anti")
+        chosen = stage(chosen.unionByName(others.select(*columns)), f"{staging_path}/merged")
+    # A partition goes to one task, or to several if it is large.
+    overwrite_partitions(chosen.hint("rebalance", partition_col), path, [partition_col])
+
+
+def replace_weeks(spark: SparkSession, path: str, rows: DataFrame, weeks: set[str | None]) -> None:
+    """Replace exactly the partitions ``weeks`` of the weekly table with
+    ``rows``, which must not be read from it; weeks without rows are emptied."""
+    overwrite_partitions(rows.select(*SNAPSHOT_COLUMNS), path, ["period_web"])
+    filled = {r[0] for r in rows.select("period_web").distinct().collect()}
+    nothing = spark.createDataFrame([], T.StructType([f for f in SNAPSHOT_SCHEMA if f.name != "period_web"]))
+    for week in weeks - filled:
+        folder = "__HIVE_DEFAULT_PARTITION__" if week is None else week
+        nothing.write.mode("overwrite").parquet(f"{path}/period_web={folder}")
+
+
 def read_partitioned(spark: SparkSession, path: str, schema, columns: list[str], fmt: str = "parquet") -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).format(fmt).load(path).select(*columns)
