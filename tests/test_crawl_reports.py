@@ -80,7 +80,7 @@ def test_only_the_last_fetch_of_a_post_and_day_counts(spark, tmp_path):
     got = sorted((r["share_url"], r["region"], r["stats_playCount"]) for r in jobs.crawl_snapshots(spark, str(tmp_path), out).collect())
     assert got == [(photo + "2", None, "4"), (url("1"), "korea", "2")]
     ids = lambda name, column: sorted(r[0] for r in spark.read.parquet(os.path.join(out, name)).select(column).collect())
-    assert (ids("rejected_pages", "page_id"), ids("failed_requests", "outcome"), ids("envelopes", "id"), ids("quarantine", "reason")) == ([3], ["refused"], [2, 2, 6], ["bad_shape"])
+    assert (ids("rejected_pages", "page_id"), ids("failed_requests", "outcome"), ids("envelopes", "id"), ids("quarantine", "reason")) == ([3], ["refused"], [1, 2, 6], ["bad_shape"])
 
 
 def test_visits_end_in_the_state_of_their_latest_capture(spark):
