@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 
 # SQL settings every job relies on.  Timestamps are compared and formatted in
 # UTC, and JSON documents with a repeated key keep the last value, as common
-# JSON readers do.
+# JSON readers do.  Python workers get rows a few megabytes at a time, so long
+# texts don't add up in memory.
 JOB_SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
