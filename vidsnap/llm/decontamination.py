@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,9 +106,10 @@ def document_frequencies(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray
                     total += seen.sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array([-1, *np.flatnonzero(total)]), pa.array([rows, *total[total > 0]])], names=["word", "n"])
 
-    found = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    counts = dict(zip(found["word"], found["n"]))
-    return np.array([counts.get(i, 0) for i in range(len(words))], float), int(counts.get(-1, 0))
+    found = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(words) + 1)
+    counts[found["word"].to_numpy()] = found["n"].to_numpy()  # the number of documents, word -1, comes last
+    return counts[:-1], int(counts[-1])
 
 
 def latent_space(passages: DataFrame, words: np.ndarray, weights: np.ndarray, rank: int, rounds: int = 2, seed: int = 7) -> np.ndarray:
@@ -143,11 +143,12 @@ def latent_space(passages: DataFrame, words: np.ndarray, weights: np.ndarray, ra
             for part in range(0, len(out), ROWS_PER_PART):
                 yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([out[part:part + ROWS_PER_PART].astype(np.float32).tobytes()], pa.binary())], names=["part", "rows"])
 
-        def add(group: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame({"part": group["part"].iloc[:1], "rows": [sum(np.frombuffer(rows, np.float32) for rows in group["rows"]).tobytes()]})
+        def add(group: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(rows.as_buffer(), np.float32) for rows in group["rows"])
+            return pa.table({"part": group["part"][:1], "rows": pa.array([total.tobytes()], pa.binary())})
 
-        found = passages.mapInArrow(multiply, "part bigint, rows binary").groupBy("part").applyInPandas(add, "part bigint, rows binary").toPandas().sort_values("part")
-        product = np.concatenate([np.frombuffer(rows, np.float32) for rows in found["rows"]]).reshape(len(words), rank)
+        found = passages.mapInArrow(multiply, "part bigint, rows binary").groupBy("part").applyInArrow(add, "part bigint, rows binary").toArrow().sort_by("part")
+        product = np.concatenate([np.frombuffer(rows.as_buffer(), np.float32) for rows in found["rows"]]).reshape(len(words), rank)
         basis = np.linalg.qr(product)[0].astype(np.float32)
     return basis
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import scratch_dir
+from ..session import prepare, scratch_dir
 
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -34,7 +34,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.root = scratch_dir(spark, name)
         self._saved: set[str] = set()
 
