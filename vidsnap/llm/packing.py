@@ -12,7 +12,7 @@ is cut into lengths that are powers of two, which need no padding either.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,8 @@ CHUNK_TOKENS = 3_000_000
 #: mark that only tells equal documents apart.
 MARK_BITS = 19
 LOW_BITS = MARK_BITS + 32
-#: So many documents at least, and for each shard, show where to cut.
+#: So many documents shape the tree; at least as many, and so many for each shard,
+#: show where to cut.
 SAMPLE, SAMPLE_PER_SHARD = 20_000, 100
 ROUTED_TOGETHER = 500
 #: Rows of a few megabytes: row groups and pages are closed after any row.
@@ -84,7 +85,9 @@ class Bm25Index:
         """BM25 scores of all documents for this one's ids."""
         ids = self.queries[document]
         rows = self.row[ids]
-        scores = self.matrix[rows[rows >= 0]].sum(axis=0)
+        asked = np.zeros(len(self.matrix), np.float32)
+        asked[rows[rows >= 0]] = 1
+        scores = asked @ self.matrix
         if lists := [slice(self.first[id_], self.first[id_ + 1]) for id_ in ids[rows < 0].tolist()]:
             scores = scores + np.bincount(np.concatenate([self.owners[part] for part in lists]), np.concatenate([self.weights[part] for part in lists]), len(scores))
         return scores
@@ -181,14 +184,13 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
                        "ids": [np.concatenate(documents).tobytes()], "holders": [holders(documents).tobytes()]}
             return pa.RecordBatch.from_pydict(columns)
 
-        for batch in batches:
-            for doc_id, ids in encoded(batch, vocabulary, end_id):
-                doc_ids.append(doc_id)
-                documents.append(ids)
-                filled += len(ids)
-                if filled >= CHUNK_TOKENS:
-                    yield take()
-                    chunk, filled, doc_ids, documents = chunk + 1, 0, [], []
+        for doc_id, ids in encoded(batches, vocabulary, end_id):
+            doc_ids.append(doc_id)
+            documents.append(ids)
+            filled += len(ids)
+            if filled >= CHUNK_TOKENS:
+                yield take()
+                chunk, filled, doc_ids, documents = chunk + 1, 0, [], []
         if documents:
             yield take()
 
@@ -210,22 +212,25 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
     idf = np.log1p((n_docs - df + 0.5) / (df + 0.5))
     mean_length = tokens / max(n_docs, 1)
     n_shards = max(1, round(tokens / shard_tokens))
-    share = min(1.0, max(SAMPLE, SAMPLE_PER_SHARD * n_shards) / max(n_docs, 1))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, _, documents in _unpacked(batches):
-            mark = _marks(chunk, len(documents))
-            if picked := np.flatnonzero(mark < share * (1 << MARK_BITS)).tolist():
-                some = [documents[i] for i in picked]
-                vectors, strongest = routing.described(*weighted_ids(some, idf, mean_length))
-                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in vectors], pa.binary()), pa.array(strongest << MARK_BITS | mark[picked]), pa.array([len(ids) for ids in some])], names=["vector", "low", "tokens"])
+    def sampled(rows: int, take: Callable[[np.ndarray, np.ndarray], pa.Array], schema: str) -> DataFrame:
+        """What ``take`` makes of the vectors and sorting keys of about ``rows``
+        documents, besides their number of ``tokens``."""
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk, _, documents in _unpacked(batches):
+                mark = _marks(chunk, len(documents))
+                if picked := np.flatnonzero(mark * max(n_docs, 1) < rows * (1 << MARK_BITS)).tolist():
+                    some = [documents[i] for i in picked]
+                    vectors, strongest = routing.described(*weighted_ids(some, idf, mean_length))
+                    yield pa.RecordBatch.from_arrays([take(vectors, strongest << MARK_BITS | mark[picked]), pa.array([len(ids) for ids in some])], names=["taken", "tokens"])
+        return chunks.select("chunk", "doc_ids", "lengths", "ids").mapInArrow(describe, f"taken {schema}, tokens bigint")
 
     tree, bounds = routing.Tree([]), np.zeros(0, np.int64)
     if n_shards > 1:
-        sample = chunks.select("chunk", "doc_ids", "lengths", "ids").mapInArrow(describe, "vector binary, low bigint, tokens bigint").orderBy("low").toArrow()
-        vectors = np.frombuffer(b"".join(sample["vector"].to_pylist()), np.float32).reshape(-1, routing.DIMENSIONS)
-        tree = routing.fit(vectors[np.linspace(0, len(vectors) - 1, min(len(vectors), SAMPLE)).astype(int)])
-        bounds = routing.cuts(tree.path(vectors) << LOW_BITS | sample["low"].to_numpy(), sample["tokens"].to_numpy(), n_shards)
+        vectors = sampled(SAMPLE, lambda vectors, low: pa.array([row.tobytes() for row in vectors], pa.binary()), "binary").orderBy("taken").toArrow()["taken"]
+        tree = routing.fit(np.frombuffer(b"".join(vectors.to_pylist()), np.float32).reshape(-1, routing.DIMENSIONS))
+        keys = sampled(max(SAMPLE, SAMPLE_PER_SHARD * n_shards), lambda vectors, low: pa.array(tree.path(vectors) << LOW_BITS | low), "bigint")
+        bounds = routing.cuts(work.save(keys.orderBy("taken").withColumn("part", F.spark_partition_id()), "keys"), n_shards)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, doc_ids, documents in _unpacked(batches):

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 DIMENSIONS = 64
 BRANCHES, LEVELS = 8, 4  # paths have 12 bits
@@ -74,9 +76,18 @@ def fit(vectors: np.ndarray) -> Tree:
     return tree
 
 
-def cuts(keys: np.ndarray, sizes: np.ndarray, parts: int) -> np.ndarray:
+def cuts(keys: DataFrame, parts: int) -> np.ndarray:
     """The keys at which the ``parts`` parts after the first begin, so that all
-    have about the same size."""
-    order = np.argsort(keys, kind="stable")
-    reached = np.cumsum(sizes[order])
-    return keys[order][np.searchsorted(reached, reached[-1] * np.arange(1, parts) / parts)]
+    have about the same number of tokens.
+
+    ``keys`` has the sorting key of sampled documents as ``taken``, their ``tokens``,
+    and ``part``, the place of the row's partition in the order of keys.  Spark adds up
+    the tokens; one number for each part reaches the driver.
+    """
+    sizes = keys.groupBy("part").agg(F.sum("tokens").alias("size"))
+    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")  # one row for each partition
+    placed = keys.join(F.broadcast(sizes.select("part", before.alias("before"), F.sum("size").over(Window.partitionBy()).alias("all"))), "part")
+    reached = F.col("before") + F.sum("tokens").over(Window.partitionBy("part").orderBy("taken"))
+    number = F.floor(reached / (F.col("all") + 1) * parts).alias("number")
+    found = placed.select("taken", number).groupBy("number").agg(F.min("taken").alias("taken")).filter("number > 0").toArrow()
+    return np.sort(found["taken"].to_numpy())

@@ -1,7 +1,7 @@
 """Token ids of texts, for a byte-pair vocabulary whose words end in ``</w>``.
 
 Tokens of such a vocabulary never span white space, so each piece between white
-space is encoded once per batch of rows and remembered.  Plain words, with or without
+space is encoded once per task and remembered.  Plain words, with or without
 punctuation behind them, go through the faster encoder of ``tiktoken``, which
 gets the same merges with one control byte standing for the end of a word.  All
 other pieces go through the vocabulary's own tokenizer.
@@ -102,11 +102,10 @@ def tokenizer(folder: str) -> WordTokenizer:
     return WordTokenizer(os.path.join(folder, VOCABULARY))
 
 
-def encoded(batch: pa.RecordBatch, folder: str, end_id: int, rows: int = 200) -> Iterator[tuple[object, np.ndarray]]:
+def encoded(batches: Iterable[pa.RecordBatch], folder: str, end_id: int, rows: int = 200) -> Iterator[tuple[object, np.ndarray]]:
     """The ``doc_id`` and the ids, closed by ``end_id``, of each row."""
     encoder = tokenizer(folder)
-    for first in range(0, len(batch), rows):
-        part = batch.slice(first, rows)
+    for part in (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows)):
         for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
             yield doc_id, np.append(ids, np.uint16(end_id))
     encoder.known = {}  # worker processes outlive this task, and the next one may need the memory

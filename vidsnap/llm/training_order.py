@@ -74,18 +74,17 @@ def materialise(docs: DataFrame, vocabulary: str, path: str, length: int = 2048,
             rows.clear()
             return pa.RecordBatch.from_arrays(columns, schema=CUT)
 
-        for batch in batches:
-            for doc_id, ids in encoded(batch, vocabulary, end_id):
-                held.append(ids)
-                owners.append(doc_id)
-                size += len(ids)
-                while size >= length:
-                    joined = np.concatenate(held)
-                    sequence(joined[:length], owners)
-                    number, size = number + 1, size - length
-                    held, owners = ([joined[length:]], [doc_id]) if size else ([], [])
-                    if len(rows) == 500:
-                        yield take()
+        for doc_id, ids in encoded(batches, vocabulary, end_id):
+            held.append(ids)
+            owners.append(doc_id)
+            size += len(ids)
+            while size >= length:
+                joined = np.concatenate(held)
+                sequence(joined[:length], owners)
+                number, size = number + 1, size - length
+                held, owners = ([joined[length:]], [doc_id]) if size else ([], [])
+                if len(rows) == 500:
+                    yield take()
         if size:
             sequence(np.concatenate(held), owners)
         if rows:
