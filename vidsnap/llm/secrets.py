@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -74,8 +76,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
         found += [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 8]
+        found.sort()
+        starts, reached = [start for start, _, _ in found], list(accumulate((end for _, _, end in found), max))
         for start, end in assigned_literals(text):
-            if not any(s <= start and end <= e for s, _, e in found):
+            before = bisect_right(starts, start)  # spans that may contain the literal
+            if not before or reached[before - 1] < end:
                 found.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
