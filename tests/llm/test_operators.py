@@ -3,6 +3,7 @@ built cases, on rows that include nulls, empty and very long texts."""
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vidsnap.llm import decontamination, language, near_duplicates, packing, quality, repeated_text, secrets, toxicity, training_order, url_filter
+from vidsnap.llm import decontamination, language, near_duplicates, packing, quality, repeated_text, routing, secrets, toxicity, training_order, url_filter
 from vidsnap.llm.bytescan import hash_words
 from vidsnap.llm.tokens import tokenizer
 
@@ -97,6 +98,17 @@ def test_related_documents_share_a_shard_wherever_they_stand(spark, vocabulary):
     assert largest.sum() > 0.8 * pieces["length"].sum()  # most of each shard is about one topic
 
 
+def test_cuts_divide_tokens_evenly(spark):
+    rng = np.random.default_rng(3)
+    rows = [(int(key), int(size)) for key, size in zip(rng.integers(0, 500, 3000), rng.integers(1, 50, 3000))]
+    keys = spark.createDataFrame(rows, "taken long, tokens long").repartition(6).orderBy("taken").withColumn("part", F.spark_partition_id())
+    bounds = routing.cuts(keys, 10)
+    taken, tokens = np.array(rows).T
+    sizes = np.bincount(np.searchsorted(bounds, taken, side="right"), tokens)
+    assert len(sizes) == 10 and sizes.max() < 1.3 * sizes.mean()
+    assert len(routing.cuts(keys.limit(0), 10)) == 0
+
+
 def test_training_order_is_a_permutation_and_reads_back(corpus, nothing, vocabulary, tmp_path):
     for size in (1, 2, 7, 1000):
         assert sorted(training_order.feistel(np.arange(size), size, key=3)) == list(range(size))
@@ -121,6 +133,14 @@ def test_secrets_follow_assignments():
     assert secrets.find_secrets("é token: 'abcd1234'") == [("assign", 2, 18)]  # made up for the test
 
 
+def test_secrets_in_long_settings_take_time_in_proportion():
+    lines = [f"db_password_{i} = 'q8Zr{i:06d}xPm'\ntoken: abcdefgh{i:06d}" for i in range(1, 60_001)]  # made up for the test
+    started = time.process_time()
+    found = secrets.find_secrets("\n".join(lines))
+    assert Counter(kind for kind, _, _ in found) == {"literal": 60_000, "assign": 60_000}
+    assert time.process_time() - started < 60
+
+
 def test_secret_scan_returns_every_row(corpus, nothing):
     assert secrets.scan(corpus).count() == corpus.count()
     assert secrets.scan(nothing).count() == 0

@@ -69,16 +69,16 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                                       pa.array(found.view(np.int64)), pa.array(counts)], names=["lang", "order", "key", "n"])
 
 
-def train(docs: DataFrame, sample_rows: int = 8_000, keys_per_order: int = 60_000) -> Model:
+def train(docs: DataFrame, sample_rows: int = 8_000, least: int = 3) -> Model:
     """Learn from ``text`` and ``lang`` of a sample of about ``sample_rows``
-    documents, keeping the most frequent ``keys_per_order`` words and n-grams of
-    each length.  Both bounds fix the model's size.  Rows without text or
-    language are not used."""
+    documents, which bounds the model's size.  Words and n-grams that occur at
+    least ``least`` times in it are kept.  Rows without text or language are not
+    used."""
     rows = bounded(docs.filter("text IS NOT NULL AND lang IS NOT NULL"), sample_rows).select("lang", "text")
     counts = rows.mapInArrow(count_features, "lang string, order int, key bigint, n bigint").groupBy("order", "key", "lang").agg(F.sum("n").alias("n"))
-    keys = counts.groupBy("order", "key").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by_lang")).filter("total > 1")
+    keys = counts.groupBy("order", "key").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by_lang")).filter(F.col("total") >= least)
     keys = Workspace(docs.sparkSession, "language").save(keys, "counts")
-    found = [keys.filter(F.col("order") == order).orderBy(F.desc("total"), "key").limit(keys_per_order).toArrow() for order in range(1, WORDS + 1)]
+    found = [keys.filter(F.col("order") == order).toArrow() for order in range(1, WORDS + 1)]
     languages = sorted({entry["lang"] for table in found for entries in table["by_lang"].to_pylist() for entry in entries})
     model = Model(languages, [], [])
     for table in found:

@@ -187,7 +187,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, support
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     counts = rows.mapInArrow(count_beginnings, "n int, key bigint, toxic bigint, clean bigint").groupBy("n", "key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     odds = F.log((F.col("toxic") + 0.3) / (n_toxic + 1)) - F.log((F.col("clean") + 0.3) / (n_clean + 1))
-    stems = counts.filter(F.col("toxic") >= support).withColumn("weight", odds).filter(F.col("weight") >= purity).orderBy(F.desc("toxic"), "key").limit(20_000).toArrow()
+    stems = counts.filter(F.col("toxic") >= support).withColumn("weight", odds).filter(F.col("weight") >= purity).toArrow()
     roles = [(THREATS, HARM), (TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT)]
     words = hash_words([word for group, _ in roles for word in group])
     symbols = np.array([symbol for group, symbol in roles for _ in group])
