@@ -161,4 +161,4 @@ def post_survival_weekly(visits: DataFrame) -> DataFrame:
     removed, stayed = F.count_if(F.expr("up_3d AND NOT up_7d AND gone_7d")), F.count_if(F.expr("up_3d AND up_7d"))
     return posts.where(F.col("period").isNotNull()).groupBy("period").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if("up_3d").alias("up_3d"), F.count_if("up_7d").alias("up_7d"), removed.alias("removed"),
-        F.when(removed + stayed > 0, removed / F.nullif(removed + stayed, F.lit(0))).alias("removal_rate"))
+        (removed / F.nullif(removed + stayed, F.lit(0))).alias("removal_rate"))
