@@ -39,6 +39,18 @@ def test_near_duplicates_match_all_pairs(corpus, nothing):
     assert near_duplicates.group(nothing).count() == 0
 
 
+def test_pages_of_one_template_never_meet_in_pairs(spark):
+    """Ten words each, only the last one differs: too little for a link, but all
+    pages share five n-grams.  Comparing all pairs would take hours."""
+    template = "our shop ships every order within two days to"
+    pages = spark.range(100_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(template + " town"), "id").alias("text"))
+    copies = spark.createDataFrame([(200_000, template + " town77"), (200_001, template.upper() + " TOWN99999")], pages.schema)
+    started = time.monotonic()
+    found = near_duplicates.group(pages.unionByName(copies)).filter("component_id <> doc_id").collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {200_000: 77, 200_001: 99_999}
+    assert time.monotonic() - started < 180
+
+
 def test_repeats_match_all_windows(corpus, nothing):
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in corpus.select("doc_id", "text").collect()]
     windows = Counter(text[i:i + 200] for _, text in rows for i in range(len(text) - 199))

@@ -10,6 +10,10 @@ Equal sets count as one.  Thousands of variants of one text would still be
 millions of pairs, nearly all inside one group.  So each prefix n-gram first
 compares its documents with the most central one, which links most of them, and
 then only pairs whose ends are not yet connected.
+
+Pages made from one template share n-grams by the million without being similar.
+Their sizes and the places of the shared n-gram rule most of those pairs out, so
+both are part of the join key and such pairs never meet.
 """
 
 from __future__ import annotations
@@ -108,6 +112,35 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"])) & (F.least(x["n"] - x["position"], y["n"] - y["position"]) >= need)
 
 
+def _size_class(n: Column) -> Column:
+    """Set sizes up to 45 are classes of their own, larger ones share a class
+    with sizes about 2% away."""
+    return F.floor(32 * F.log2(n))
+
+
+def _unconnected(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``x``, ``y`` that share an n-gram, lie in different components and
+    pass the length and positional filters.
+
+    ``entries`` have ``gram``, ``x`` (node, n, position), its component ``cx`` and
+    ``main``, the component most of the n-gram's documents are in.  The smaller set of
+    a pair is looked up by its size class, the larger one by each class that its size
+    and position leave possible.  ``kind`` keeps members of the main component from
+    meeting each other."""
+    n, position = F.col("x.n"), F.col("x.position")
+    least = F.ceil(percent * n / 100)
+    most = F.floor((100 + percent) * (n - position) / percent) - n  # larger partners can't share enough from here on
+    in_main = F.col("cx") == F.col("main")
+    kinds = lambda main, other: F.explode(F.when(in_main, F.array(F.lit(main))).otherwise(F.array(F.lit("neither"), F.lit(other))))
+    smaller = entries.filter(most >= n).select("gram", "x", "cx", _size_class(n).alias("size_class"), kinds("smaller", "larger").alias("kind"))
+    larger = entries.filter(most >= least).select(
+        "gram", F.col("x").alias("y"), F.col("cx").alias("cy"), kinds("larger", "smaller").alias("kind"),
+        F.sequence(_size_class(least), _size_class(F.least(n, most))).alias("classes"))
+    larger = larger.select("gram", "y", "cy", "kind", F.explode("classes").alias("size_class"))
+    in_order = F.struct("x.n", "x.node") < F.struct("y.n", "y.node")
+    return smaller.join(larger, ["gram", "kind", "size_class"]).filter((F.col("cx") != F.col("cy")) & in_order).filter(_may_link(percent))
+
+
 def _may_overlap(pairs: DataFrame, spread: DataFrame, percent: int) -> DataFrame:
     """Suffix filter: pairs whose n-grams fall into the hash bins too
     differently can't share enough.  Counts end at 127, which only makes them
@@ -185,9 +218,8 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     named = entries.withColumn("node", F.col("x.node")).join(joined, "node", "left").select("gram", "x", F.coalesce("component", "node").alias("cx"))
     hub_names = hubs.withColumn("node", F.col("y.node")).join(joined, "node", "left").select("gram", F.coalesce("component", "node").alias("main"))
     apart = work.save(named.join(hub_names, "gram"), "named")
-    others = apart.filter("cx <> main").select("gram", F.col("x").alias("y"), F.col("cx").alias("cy"))
-    second = (apart.select("gram", "x", "cx", (F.col("cx") == F.col("main")).alias("in_main")).join(others, "gram")
-              .filter((F.col("cx") != F.col("cy")) & (F.col("in_main") | (F.col("x.node") < F.col("y.node")))).filter(_may_link(percent)).select(*ordered).distinct())
+    unsettled = apart.join(apart.filter("cx <> main").select("gram").distinct(), "gram", "left_semi")
+    second = _unconnected(work.save(unsettled, "unsettled"), percent).select(*ordered).distinct()
     second = work.save(_may_overlap(second.join(first, ["a", "b"], "left_anti"), spread, percent), "second-pairs")
     links = links.unionByName(_linked(second, docs, size, percent, work, "second"))
     final = work.save(components(links, work, "second"), "components")
