@@ -149,6 +149,18 @@ def revisit_outcomes(manifest: DataFrame, captures: DataFrame) -> DataFrame:
                         "first_seen_date", "rescrape_3d", "rescrape_7d")
 
 
+def gone_posts(captures: DataFrame) -> DataFrame:
+    """``post_id`` of posts whose latest telling capture says they are
+    unavailable.  Other captures tell only if they hold a post, so broken or empty ones
+    change nothing, and a post that is seen again later is not gone."""
+    days = snap.with_day(captures).where(F.col("day_date").isNotNull())
+    judged = snap.classify(days).withColumn("_gone", payload_class(F.col("v")) == "unavailable")
+    has_post = F.col("reject_reason").isNull() & F.coalesce(J.key_count(F.col("item")) > 0, F.lit(False))
+    telling = J.where_fenced(judged, F.col("_gone") | has_post)
+    last = F.max(F.struct("day_date", "modified_at", "capture_id", "_gone")).alias("last")
+    return telling.groupBy(ids.file_stem(F.col("file_path")).alias("post_id")).agg(last).where("last._gone").select("post_id")
+
+
 def post_survival_weekly(visits: DataFrame) -> DataFrame:
     """Per week of first sighting: posts still up on day 3 and on day 7, and
     those taken down in between.  ``visits`` are rows of ``revisit_outcomes``; each post

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vidsnap.operators import analytics
 from vidsnap.operators import captures as cap
 from vidsnap.operators import snapshots as snap
 from vidsnap.operators import storage as store
@@ -40,6 +41,29 @@ def media_export(spark: SparkSession, data_dir: str, export_root: str | None = N
                            F.substring_index("path", "/", 1).cast("date").alias("export_date"), "path", "content")
 
 
+def reporting_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the weekly table into ``measurements`` (by job date), ``posts``,
+    ``authors`` and ``sounds`` under ``output_dir`` and read the measurements back.
+
+    ``_skipped`` tells how many rows have no post id or no job date; they are in none of
+    the tables."""
+    root = output_dir or scratch_dir(spark, "reporting")
+    rows = load(spark, data_dir, "loaded_posts")
+    measurements = analytics.daily_measurements(rows)
+    tbl.overwrite_partitions(measurements.hint("rebalance", "job_date"), os.path.join(root, "measurements"), ["job_date"])
+    described = {
+        "posts": ("aweme_id", {"share_url": "share_url", "created": "createTime_web", "caption": "desc", "is_ad": "is_ads",
+                               "region": "region", "author_id": "author_id", "music_id": "music_id"}),
+        "authors": ("author_id", {"handle": "author_uniqueId", "nickname": "author_nickname", "verified": "author_verified"}),
+        "sounds": ("music_id", {"title": "music_title", "author_name": "music_authorName", "play_url": "music_playUrl"}),
+    }
+    for name, (key, columns) in described.items():
+        analytics.latest_known(rows, key, columns).write.mode("overwrite").parquet(os.path.join(root, name))
+    rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("aweme_id").isNull()).alias("without_post_id"),
+             F.count_if(F.col("job_date").isNull()).alias("without_job_date")).write.mode("overwrite").json(os.path.join(root, "_skipped"))
+    return tbl.read_partitioned(spark, os.path.join(root, "measurements"), measurements.schema, measurements.columns)
+
+
 def capture_archive_export(spark: SparkSession, data_dir: str, export_root: str | None = None,
                            step: int = 2100, limit: int = 104857600) -> DataFrame:
     """Archive all captures as JSON lines under a folder per capture day, one

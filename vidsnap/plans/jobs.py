@@ -23,6 +23,7 @@ from vidsnap.operators import learning
 from vidsnap.operators import payloads
 from vidsnap.operators import storage as store
 from vidsnap.operators import snapshots as snap
+from vidsnap.operators import timelines
 from vidsnap.operators import worklist as wl
 from vidsnap.schemas import SNAPSHOT_COLUMNS
 from vidsnap.session import scratch_dir
@@ -539,3 +540,19 @@ def post_survival_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts up on day 3 and day 7, and taken down in between, per week."""
     return audits.post_survival_weekly(
         audits.revisit_outcomes(load(spark, data_dir, "manifest"), load(spark, data_dir, "captures")))
+
+
+def breakout_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-7 plays of each post against its author's other posts."""
+    return analytics.breakout_posts(load(spark, data_dir, "loaded_posts"))
+
+
+def post_stage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stages each due post passed, and the one it got lost at."""
+    return timelines.stage_trace(load(spark, data_dir, "manifest"), load(spark, data_dir, "storage_objects"), load(spark, data_dir, "loaded_posts"))
+
+
+def post_growth_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays gained between one fetch of a post and the next, from all sources."""
+    return timelines.growth_timeline(timelines.all_fetches(
+        load(spark, data_dir, "captures"), load(spark, data_dir, "page_captures"), load(spark, data_dir, "api_responses")))

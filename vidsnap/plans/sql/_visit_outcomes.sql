@@ -1,26 +1,10 @@
 -- Due visits with what the latest capture of their file shows.
 WITH latest AS (
   SELECT * FROM captures QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY modified_at DESC, capture_id DESC) = 1
-), judged AS (
-  WITH captures AS (SELECT * FROM latest)
-  SELECT *, CASE WHEN json_type(j, '$."__DEFAULT_SCOPE__"."webapp.video-detail".itemInfo.itemStruct') = 'OBJECT'
-                  AND len(json_keys(j, '$."__DEFAULT_SCOPE__"."webapp.video-detail".itemInfo.itemStruct')) > 0
-                 THEN json_extract(j, '$."__DEFAULT_SCOPE__"."webapp.video-detail".itemInfo.itemStruct')
-                 ELSE json_extract(j, '$.itemInfo.itemStruct') END AS item
-  FROM (SELECT *, CASE WHEN json_valid(data) AND data <> '' THEN data END AS j FROM ({{_payload_kind}}))
 ), outcomes AS (
-  SELECT file_path, capture_id, CASE
-    WHEN kind <> 'other' THEN kind
-    WHEN json_type(j) <> 'OBJECT' OR len(json_keys(j)) = 0 OR json_type(item) = 'NULL' OR (item IS NOT NULL AND json_type(item) <> 'OBJECT')
-      OR (json_type(item) = 'OBJECT' AND (
-           coalesce(json_type(item, '$.video') NOT IN ('OBJECT', 'NULL'), false)
-        OR coalesce(json_type(item, '$.author') NOT IN ('OBJECT', 'NULL'), false)
-        OR coalesce(json_type(item, '$.authorStatsV2') NOT IN ('OBJECT', 'NULL'), false)
-        OR coalesce(json_type(item, '$.music') NOT IN ('OBJECT', 'NULL'), false)
-        OR coalesce(json_type(item, '$.statsV2') NOT IN ('OBJECT', 'NULL'), false))) THEN 'rejected'
-    WHEN item IS NULL OR len(json_keys(item)) = 0 THEN 'no_post'
-    ELSE 'captured' END AS outcome
-  FROM judged
+  WITH captures AS (SELECT * FROM latest)
+  SELECT file_path, capture_id, CASE WHEN kind <> 'other' THEN kind WHEN rejected THEN 'rejected' WHEN NOT has_post THEN 'no_post' ELSE 'captured' END AS outcome
+  FROM ({{_judged_captures}})
 ), due AS (
   SELECT pos, first_seen_date, rescrape_3d, rescrape_7d,
     CASE WHEN regexp_full_match(job_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(job_date, '%Y-%m-%d')::DATE END AS job_date,
