@@ -78,6 +78,25 @@ def test_reporting_tables_hold_every_id_once(spark, tmp_path):
     assert (skipped["rows"], skipped["without_post_id"], skipped["without_job_date"]) == (6, 1, 1)
 
 
+def test_rows_without_a_worklist_match_are_repaired_by_post_id(spark, tmp_path):
+    days = {"1": ["2024-09-18"], "2": ["2024-09-17", "2024-09-19"], "3": ["2024-09-17", "2024-09-19"], "4": ["2024-09-25"], "5": ["2024-09-18", "2024-09-18"], "6": ["never"]}
+    listed = [(pid, f" {url(pid)}/?x", day) for pid, dates in days.items() for day in dates]
+    rows = manifest(spark, [(i, f"id{i}", u, "korea") for i, (_, u, _) in enumerate(listed)])
+    job_dates = F.array(*[F.lit(day) for _, _, day in listed])
+    rows.withColumn("job_date", F.get(job_dates, F.col("pos").cast("int"))).write.parquet(str(tmp_path / "manifest.parquet"))
+    table = str(tmp_path / "weekly")
+    stored = [{"share_url": url(pid)} for pid in "11234567"] + [{"share_url": url("3"), "job_date": dt.date(2024, 9, 17), "aweme_id": "old"}, {}]
+    posts(spark, stored).withColumn("capture_day", F.lit("kept")).write.partitionBy("period_web").parquet(table)
+    for repaired in (4, 0):
+        result = table_jobs.snapshot_metadata_repair(spark, str(tmp_path), table)
+        got = sorted(((r["share_url"] or "")[-1:], r["aweme_id"], r["region"], str(r["job_date"])) for r in result.table.collect() if r["aweme_id"])
+        assert got == [("1", "id0", "korea", "2024-09-18")] * 2 + [("3", "id4", "korea", "2024-09-19"), ("3", "old", None, "2024-09-17"), ("5", "id7", "korea", "2024-09-18")]
+        assert result.table.count() == len(stored)
+        counts = {r["outcome"]: r["rows"] for r in result.outcomes.collect()}
+        assert counts == {"no_candidate": 4, "several": 1, **({"repaired": repaired} if repaired else {})}
+    assert spark.read.parquet(table).where("capture_day = 'kept'").count() == len(stored)
+
+
 def test_only_posts_that_stay_gone_are_purged(spark, tmp_path):
     seen = [("1", 18, api(item("1"))), ("1", 20, GONE), ("1", 21, "{"), ("2", 18, GONE), ("2", 20, api(item("2"))), ("3", 18, api(item("3"))), ("3", 20, "{}"), ("4", 19, GONE), ("5", 99, GONE)]
     rows = [(i, f"raw/2024-09-16/2024-09-{day}/raw_data/{pid}.json", NOON, None, url(pid), data) for i, (pid, day, data) in enumerate(seen)]

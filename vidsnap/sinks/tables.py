@@ -38,6 +38,12 @@ def read_weekly(spark: SparkSession, path: str, extra: list[tuple[str, T.DataTyp
     return df.select(*SNAPSHOT_COLUMNS, *[n for n, _ in extra or []])
 
 
+def extra_columns(spark: SparkSession, path: str) -> list[tuple[str, T.DataType]]:
+    """Columns stored in a weekly table beside the 36, as ``read_weekly`` takes
+    them.  Jobs that rewrite weeks of any table keep them."""
+    return [(f.name, f.dataType) for f in spark.read.parquet(path).schema if f.name not in SNAPSHOT_COLUMNS]
+
+
 def append_weekly(rows: DataFrame, path: str) -> None:
     """Append snapshot rows; existing partitions are left as they are."""
     rows.select(*SNAPSHOT_COLUMNS).write.mode("append").partitionBy("period_web").parquet(path)
@@ -220,7 +226,7 @@ def merge_newest(spark: SparkSession, path: str, updates: DataFrame, key: str, p
 def replace_weeks(spark: SparkSession, path: str, rows: DataFrame, weeks: set[str | None]) -> None:
     """Replace exactly the partitions ``weeks`` of the weekly table with
     ``rows``, which must not be read from it; weeks without rows are emptied."""
-    overwrite_partitions(rows.select(*SNAPSHOT_COLUMNS), path, ["period_web"])
+    overwrite_partitions(rows, path, ["period_web"])
     filled = {r[0] for r in rows.select("period_web").distinct().collect()}
     nothing = spark.createDataFrame([], T.StructType([f for f in SNAPSHOT_SCHEMA if f.name != "period_web"]))
     for week in weeks - filled:
