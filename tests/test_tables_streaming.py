@@ -178,3 +178,20 @@ def test_stream_aggregates_survive_a_restart(spark, tmp_path):
     audit, trend = run()
     assert audit == {("2024-09-18", "other"): 3, ("2024-09-18", "login_gated"): 1, ("2024-09-19", "unreadable"): 1}
     assert trend == {(12, "a"): 3, (12, "b"): 2, (2, "a"): 1, (2, "b"): 1}
+
+
+@pytest.fixture
+def stored_in_parts(spark, tmp_path):
+    """Tables whose captures are a folder of several files."""
+    root = str(tmp_path / "tables")
+    rows = [(1, "2024-09-18", "1", 0, DOC), (2, "2024-09-18", "1", 5, DOC), (3, "2024-09-19", "2", 70, DOC)]
+    _caps(spark, rows).repartition(3).write.parquet(os.path.join(root, "captures.parquet"))
+    spark.createDataFrame([(1, "2024-09-18", "2024-09-16", "1", " https://x.example/video/1?a=b ", "korea", "2024-09-15", None, "1", "0")],
+                          "pos long, job_date string, period string, aweme_id string, share_url string, region string, first_seen_date string, "
+                          "create_time string, rescrape_3d string, rescrape_7d string").write.parquet(os.path.join(root, "manifest.parquet"))
+    return root
+
+
+def test_ingest_reads_captures_stored_in_parts(spark, stored_in_parts):
+    got = streaming.incremental_snapshot_ingest(spark, stored_in_parts)
+    assert sorted(r["share_url"] for r in got.collect()) == ["https://x.example/video/1", "https://x.example/video/2"]
