@@ -195,3 +195,11 @@ def stored_in_parts(spark, tmp_path):
 def test_ingest_reads_captures_stored_in_parts(spark, stored_in_parts):
     got = streaming.incremental_snapshot_ingest(spark, stored_in_parts)
     assert sorted(r["share_url"] for r in got.collect()) == ["https://x.example/video/1", "https://x.example/video/2"]
+
+
+def test_repair_follows_an_ingest_of_captures_stored_in_parts(spark, tmp_path, stored_in_parts):
+    table = str(tmp_path / "table")
+    before = streaming.incremental_snapshot_ingest(spark, stored_in_parts, table)
+    assert [r["job_date"] for r in before.collect()] == [None, None]
+    after = jobs.snapshot_metadata_repair(spark, stored_in_parts, table).table
+    assert {r["share_url"][-1]: r["region"] for r in after.collect()} == {"1": "korea", "2": None}
