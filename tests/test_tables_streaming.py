@@ -203,3 +203,8 @@ def test_repair_follows_an_ingest_of_captures_stored_in_parts(spark, tmp_path, s
     assert [r["job_date"] for r in before.collect()] == [None, None]
     after = jobs.snapshot_metadata_repair(spark, stored_in_parts, table).table
     assert {r["share_url"][-1]: r["region"] for r in after.collect()} == {"1": "korea", "2": None}
+
+
+def test_store_follows_captures_stored_in_parts(spark, stored_in_parts):
+    got = streaming.streaming_capture_store(spark, stored_in_parts)
+    assert sorted((r["post_id"], r["capture_id"]) for r in got.collect()) == [("1", 2), ("2", 3)]
