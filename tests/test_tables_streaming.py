@@ -208,3 +208,8 @@ def test_repair_follows_an_ingest_of_captures_stored_in_parts(spark, tmp_path, s
 def test_store_follows_captures_stored_in_parts(spark, stored_in_parts):
     got = streaming.streaming_capture_store(spark, stored_in_parts)
     assert sorted((r["post_id"], r["capture_id"]) for r in got.collect()) == [("1", 2), ("2", 3)]
+
+
+def test_hashtag_trends_count_captures_stored_in_parts(spark, stored_in_parts):
+    got = streaming.streaming_hashtag_trends(spark, stored_in_parts)
+    assert {(r["window_start"].hour, r["tag"]): r["captures"] for r in got.collect()} == {(12, "a"): 2, (12, "b"): 2, (13, "a"): 1, (13, "b"): 1}
