@@ -213,3 +213,8 @@ def test_store_follows_captures_stored_in_parts(spark, stored_in_parts):
 def test_hashtag_trends_count_captures_stored_in_parts(spark, stored_in_parts):
     got = streaming.streaming_hashtag_trends(spark, stored_in_parts)
     assert {(r["window_start"].hour, r["tag"]): r["captures"] for r in got.collect()} == {(12, "a"): 2, (12, "b"): 2, (13, "a"): 1, (13, "b"): 1}
+
+
+def test_payload_audit_counts_captures_stored_in_parts(spark, stored_in_parts):
+    got = streaming.streaming_payload_audit(spark, stored_in_parts)
+    assert {(str(r["day"]), r["kind"]): r["captures"] for r in got.collect()} == {("2024-09-18", "other"): 2, ("2024-09-19", "other"): 1}
