@@ -231,6 +231,25 @@ def test_benchmark_passages_are_found_also_reworded(spark, corpus, nothing):
     assert decontamination.search(nothing, benchmark).count() == 0 == decontamination.search(docs, benchmark.limit(0)).count()
 
 
+def test_every_document_shapes_the_latent_space(spark, monkeypatch):
+    """Documents use either the first or the second half of an item's words."""
+    item = [f"word{i}" for i in range(8)]
+    docs = spark.createDataFrame([(i, " ".join(item[:4] if i % 2 else item[4:])) for i in range(3000)], "doc_id long, text string")
+    seen = []
+    build = decontamination.latent_space
+
+    def watched(passages, *args):
+        seen.append(passages.count())
+        return build(passages, *args)
+
+    monkeypatch.setattr(decontamination, "latent_space", watched)
+    model = decontamination.fit(docs, [(1, " ".join(item))], rank=2)
+    assert seen == [3001]
+    alike = model.latent @ model.latent.T
+    first = np.isin(model.words, hash_words(item[:4]))
+    assert np.allclose(alike[np.ix_(first, first)], 0.25, atol=0.01) and np.allclose(alike[np.ix_(first, ~first)], 0, atol=0.01)
+
+
 def test_copied_items_are_found_in_a_corpus_of_any_size(spark, monkeypatch):
     common = [f"word{i}" for i in range(40)]
     rng = random.Random(8)

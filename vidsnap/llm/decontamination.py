@@ -1,8 +1,8 @@
 """Finds benchmark passages in a corpus, also where they were reworded.
 
 Passages are vectors of word weights (TF-IDF, with document frequencies over the
-whole corpus).  A distributed randomised SVD of benchmark items and sampled
-passages gives a latent space; every passage of every document is projected into
+whole corpus).  A distributed randomised SVD of the benchmark items and all
+documents gives a latent space; every passage of every document is projected into
 it and compared with the items: how much of the item's weight, or of its own, is
 common to both.  Words around a copied item therefore don't hide it.  For the
 candidates, the longest common subsequence of words and the item's answer decide.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bytescan import Block, blocks, find, ranges, span_hash
-from .sampling import bounded
 
 STRIDE = 16
 PASSAGE = 2 * STRIDE
-ROWS_PER_PART = 256
+ROWS_PER_PART = 32
+DOCUMENTS_AT_ONCE = 64
 MATCH = "array<struct<item_id: bigint, cosine: double, common: double, answer: boolean>>"
 
 
@@ -83,6 +84,11 @@ class Model:
     item_latent: np.ndarray
     most: np.ndarray
 
+    @cached_property
+    def scaled(self) -> np.ndarray:
+        """Latent vectors times weights; the last row is for other words."""
+        return np.concatenate([self.latent * self.weights[:, None], np.zeros((1, self.latent.shape[1]), np.float32)])
+
 
 def document_frequencies(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many documents each of the (sorted) words occurs, and how many
@@ -128,18 +134,25 @@ def latent_space(passages: DataFrame, words: np.ndarray, weights: np.ndarray, ra
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, weights, basis = shared.value
             out = np.zeros_like(basis)
+            column = np.zeros(len(words), np.int64)
             for batch in batches:
                 scale = batch.column("weight").to_numpy()
                 for block in blocks(batch.column("text")):
                     hashes, first_word = _words(block)
-                    at = find(words, hashes)
-                    for row in range(block.last - block.first):
-                        terms = at[first_word[row]:first_word[row + 1]]
-                        terms = terms[terms >= 0]
-                        vector = weights[terms]
-                        if len(terms):
-                            vector = vector / np.linalg.norm(vector) * scale[block.first + row]
-                            np.add.at(out, terms, np.outer(vector, vector @ basis[terms]))
+                    at, rows = find(words, hashes), block.last - block.first
+                    row = np.repeat(np.arange(rows), np.diff(first_word))[at >= 0]
+                    at = at[at >= 0]
+                    length = np.sqrt(np.bincount(row, weights[at] ** 2, rows))
+                    value = weights[at] / length[row] * scale[block.first + row]
+                    for first in range(0, rows, DOCUMENTS_AT_ONCE):
+                        part = slice(*np.searchsorted(row, [first, first + DOCUMENTS_AT_ONCE]))
+                        column[:] = 0
+                        column[at[part]] = 1
+                        used = np.flatnonzero(column)
+                        column[used] = np.arange(len(used))
+                        cells = (row[part] - first) * len(used) + column[at[part]]
+                        matrix = np.bincount(cells, value[part], DOCUMENTS_AT_ONCE * len(used)).reshape(DOCUMENTS_AT_ONCE, len(used)).astype(np.float32)
+                        out[used] += matrix.T @ (matrix @ basis[used])
             for part in range(0, len(out), ROWS_PER_PART):
                 yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([out[part:part + ROWS_PER_PART].astype(np.float32).tobytes()], pa.binary())], names=["part", "rows"])
 
@@ -153,12 +166,12 @@ def latent_space(passages: DataFrame, words: np.ndarray, weights: np.ndarray, ra
     return basis
 
 
-def fit(docs: DataFrame, benchmark: list[tuple[int, str]], sample_rows: int = 2000, rank: int = 256, tasks: int = 6) -> Model | None:
+def fit(docs: DataFrame, benchmark: list[tuple[int, str]], corpus_weight: int = 2000, rank: int = 256) -> Model | None:
     """Build the latent space for a block of benchmark items.
 
-    Besides the items, about ``sample_rows`` documents shape it; document
-    frequencies come from all of ``docs``.  Items without words are left out;
-    with none left there is no model.
+    All of ``docs`` shape it besides the items.  Together they weigh no more than
+    ``corpus_weight`` documents, so the items count in a corpus of any size.
+    Items without words are left out; with none left there is no model.
     """
     texts = pa.array([text for _, text in benchmark], pa.string())
     items = []
@@ -171,9 +184,9 @@ def fit(docs: DataFrame, benchmark: list[tuple[int, str]], sample_rows: int = 20
     n, total = document_frequencies(docs, words)
     weights = np.log((total + 1) / (n + 0.5)).clip(0.01)
     spark = docs.sparkSession
-    sample = bounded(docs.filter("text IS NOT NULL"), sample_rows).select("text", F.lit(1.0).alias("weight"))
+    corpus = docs.filter("text IS NOT NULL").select("text", F.lit(float(np.sqrt(min(1, corpus_weight / max(total, 1))))).alias("weight"))
     known = spark.createDataFrame([(text, 10.0) for _, text in benchmark if text], "text string, weight double")
-    latent = latent_space(sample.unionByName(known).repartition(tasks), words, weights, min(rank, len(words)))
+    latent = latent_space(corpus.unionByName(known.coalesce(1)), words, weights, min(rank, len(words)))
     vectors, times = [], np.zeros(len(words))
     for item in items:
         at = find(words, item.words)
@@ -198,7 +211,7 @@ def _matches(block: Block, model: Model, overlap: float) -> list[list[dict]]:
     own_energy = energy[end] - energy[start]
     common_at_most = most[end] - most[start]
     keep = np.flatnonzero((common_at_most > 0) & (common_at_most >= overlap * np.minimum(own_energy, item_energy.min())))
-    scaled = np.concatenate([model.latent * model.weights[:, None], np.zeros((1, model.latent.shape[1]), np.float32)])  # the last row is for other words
+    scaled = model.scaled
     for first in range(0, len(keep), 1024):
         part = keep[first:first + 1024]
         halves, which_half = np.unique(np.concatenate([start[part], np.minimum(start[part] + STRIDE, end[part])]), return_inverse=True)
