@@ -189,6 +189,14 @@ def test_language_backs_off_to_ngrams(spark, nothing):
     assert {r[0] for r in tests.select(empty("text")["lang"]).collect()} == {"und"}
 
 
+def test_language_counts_every_document(spark):
+    rows = [("the house", "en"), ("das haus", "de")] * 20 + [("the The gizmo", "en")] * 3
+    docs = spark.createDataFrame([(i, text, lang) for i, (text, lang) in enumerate(rows)], "doc_id long, text string, lang string")
+    known = lambda **limits: set(language.train(docs, **limits).keys[-1].tolist())
+    assert known(per_documents=43) == known() == set(hash_words(["the", "house", "das", "haus", "gizmo"]).tolist())
+    assert known(per_documents=10) == set(hash_words(["the", "house", "das", "haus"]).tolist())  # 3 in 10 documents are 12.9 in 43
+
+
 def test_clauses_weigh_what_surrounds_an_insult():
     harm, aim, no, said = toxicity.HARM, toxicity.TARGET, toxicity.NEGATION, toxicity.REPORT
     score = lambda *symbols: toxicity.clause_score(list(symbols), [1.0] * len(symbols))

@@ -17,8 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .bytescan import NO_LETTER, Block, blocks, find, ranges, span_hash
-from .sampling import bounded
+from .bytescan import NO_LETTER, Block, blocks, find, mixed, ranges, span_hash
 from .workspace import Workspace
 
 UNDETERMINED = "und"
@@ -53,29 +52,55 @@ def _spelled(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return span_hash(sums, begin, end), first_word, sums, characters, first, np.searchsorted(characters, end) - first
 
 
-def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and n-grams by language within each batch."""
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each batch by language, with their counts."""
     for batch in batches:
-        languages = batch.column("lang").to_numpy(zero_copy_only=False)
+        names, language_of = np.unique(batch.column("lang").to_numpy(zero_copy_only=False), return_inverse=True)
+        parts = []
         for block in blocks(pc.utf8_lower(batch.column("text"))):
-            hashes, first_word, sums, characters, first, lengths = _spelled(block)
-            language_of = np.repeat(languages[block.first:block.last], np.diff(first_word))
+            begin, end, first_word = block.words(NO_LETTER)
+            language = np.repeat(language_of[block.first:block.last], np.diff(first_word))
+            keys = span_hash(block.running_hash(), begin, end) + mixed(language.astype(np.uint64))
+            found, at, counts = np.unique(keys, return_index=True, return_counts=True)
+            starts, lengths = begin[at], (end - begin)[at]
+            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            words = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(block.data[ranges(starts, lengths)])])
+            parts.append((found, language[at], counts, words))
+        if parts:
+            keys, language, counts = (np.concatenate([part[i] for part in parts]) for i in range(3))
+            _, at, which = np.unique(keys, return_index=True, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names[language[at]], pa.string()), pa.concat_arrays([part[3] for part in parts]).take(pa.array(at)),
+                                              pa.array(np.bincount(which, counts, len(at)).astype(np.int64))], names=["lang", "word", "n"])
+
+
+def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words and n-grams by language within each batch of words
+    (``lang``, ``word``, ``n``)."""
+    for batch in batches:
+        languages, times = batch.column("lang").to_numpy(zero_copy_only=False), batch.column("n").to_numpy()
+        for block in blocks(batch.column("word")):
+            hashes, _, sums, characters, first, lengths = _spelled(block)
+            language_of, n = languages[block.first:block.last], times[block.first:block.last]
             for language in set(language_of):
                 mine = np.flatnonzero(language_of == language)
                 for order in range(1, WORDS + 1):
-                    keys = hashes[mine] if order == WORDS else _grams(characters, first[mine], lengths[mine], sums, order)[0]
-                    found, counts = np.unique(keys, return_counts=True)
+                    keys, word = (hashes[mine], np.arange(len(mine))) if order == WORDS else _grams(characters, first[mine], lengths[mine], sums, order)
+                    found, which = np.unique(keys, return_inverse=True)
+                    counts = np.bincount(which, n[mine][word], len(found)).astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array([language] * len(found), pa.string()), pa.array(np.full(len(found), order, np.int32)),
                                                       pa.array(found.view(np.int64)), pa.array(counts)], names=["lang", "order", "key", "n"])
 
 
-def train(docs: DataFrame, sample_rows: int = 8_000, least: int = 3) -> Model:
-    """Learn from ``text`` and ``lang`` of a sample of about ``sample_rows``
-    documents, which bounds the model's size.  Words and n-grams that occur at
-    least ``least`` times in it are kept.  Rows without text or language are not
-    used."""
-    rows = bounded(docs.filter("text IS NOT NULL AND lang IS NOT NULL"), sample_rows).select("lang", "text")
-    counts = rows.mapInArrow(count_features, "lang string, order int, key bigint, n bigint").groupBy("order", "key", "lang").agg(F.sum("n").alias("n"))
+def train(docs: DataFrame, least: int = 3, per_documents: int = 8_000) -> Model:
+    """Learn from ``text`` and ``lang`` of all documents that have both.
+
+    Words and n-grams are kept that occur ``least`` times or more, in a larger
+    corpus that often in every ``per_documents`` documents on average.  So the
+    model's size depends on the languages, not on the number of documents."""
+    rows = docs.filter("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
+    least = least * max(1.0, rows.count() / per_documents)
+    words = rows.mapInArrow(count_words, "lang string, word binary, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counts = words.mapInArrow(count_features, "lang string, order int, key bigint, n bigint").groupBy("order", "key", "lang").agg(F.sum("n").alias("n"))
     keys = counts.groupBy("order", "key").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by_lang")).filter(F.col("total") >= least)
     keys = Workspace(docs.sparkSession, "language").save(keys, "counts")
     found = [keys.filter(F.col("order") == order).toArrow() for order in range(1, WORDS + 1)]
