@@ -51,6 +51,13 @@ def test_pages_of_one_template_never_meet_in_pairs(spark):
     assert time.monotonic() - started < 180
 
 
+def test_only_repeated_ngrams_are_placed(spark):
+    rows = spark.createDataFrame([(i, 50, [7, *range(1000 * i, 1000 * i + 49)]) for i in range(1, 21)], "set_hash long, n long, prefix array<long>")
+    placed = near_duplicates._places(rows, spark.createDataFrame([(7,), (1003,)], "gram long")).collect()
+    assert {(i, 50, 0, 7) for i in range(1, 21)} | {(1, 50, 4, 1003)} <= {tuple(row) for row in placed}
+    assert len(placed) < 100
+
+
 def test_repeats_match_all_windows(corpus, nothing):
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in corpus.select("doc_id", "text").collect()]
     windows = Counter(text[i:i + 200] for _, text in rows for i in range(len(text) - 199))

@@ -22,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .bloom import build_bloom
-from .bytescan import blocks, mixed, span_hash, window_hash
+from .bytescan import blocks, mixed, ranges, span_hash, window_hash
 from .components import components
 from .workspace import Workspace
 
@@ -104,6 +105,24 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id bigint, n bigint, set_hash bigint, prefix array<bigint>, bins array<tinyint>")
 
 
+def _places(rows: DataFrame, grams: DataFrame) -> DataFrame:
+    """Where n-grams stand in the prefixes of ``rows``: all of ``grams`` and few
+    others, which a Bloom filter of bounded size admits."""
+    shared = rows.sparkSession.sparkContext.broadcast(build_bloom(grams.select(F.col("gram").alias("hash")), min(grams.count(), SHARP_FILTER), 10))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(first, 500) for whole in batches for first in range(0, len(whole), 500)):
+            lengths = pc.list_value_length(batch.column("prefix")).to_numpy()
+            found = batch.column("prefix").flatten()
+            keep = np.flatnonzero(shared.value.admits(found.to_numpy()))
+            row = pa.array(np.repeat(np.arange(len(batch)), lengths)[keep])
+            position = ranges(np.zeros(len(lengths), np.int64), lengths)[keep]
+            yield pa.RecordBatch.from_arrays([batch.column("set_hash").take(row), batch.column("n").take(row), pa.array(position.astype(np.int32)), found.take(pa.array(keep))],
+                                             names=["set_hash", "n", "position", "gram"])
+
+    return rows.select("set_hash", "n", "prefix").mapInArrow(pick, "set_hash bigint, n bigint, position int, gram bigint")
+
+
 def _may_link(percent: int) -> Column:
     """Length and positional filter for rows holding structs ``x`` and ``y``
     (n, position) that share the n-gram at these positions."""
@@ -136,7 +155,9 @@ def _unconnected(entries: DataFrame, percent: int) -> DataFrame:
     larger = entries.filter(most >= least).select(
         "gram", F.col("x").alias("y"), F.col("cx").alias("cy"), kinds("larger", "smaller").alias("kind"),
         F.sequence(_size_class(least), _size_class(F.least(n, most))).alias("classes"))
-    larger = larger.select("gram", "y", "cy", "kind", F.explode("classes").alias("size_class"))
+    # only classes that some smaller set is in
+    present = smaller.groupBy("gram", "kind").agg(F.collect_set("size_class").alias("present"))
+    larger = larger.join(present, ["gram", "kind"]).select("gram", "y", "cy", "kind", F.explode(F.array_intersect("classes", "present")).alias("size_class"))
     in_order = F.struct("x.n", "x.node") < F.struct("y.n", "y.node")
     return smaller.join(larger, ["gram", "kind", "size_class"]).filter((F.col("cx") != F.col("cy")) & in_order).filter(_may_link(percent))
 
@@ -195,8 +216,7 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     grams = filled.select("set_hash", F.explode("prefix").alias("gram"))
     repeated = work.save(grams.groupBy("gram").agg(F.min("set_hash").alias("least"), F.max("set_hash").alias("most"), F.count("*").alias("df"))
                          .filter("least <> most").select("gram", "df"), "repeated")
-    placed = filled.select("set_hash", "n", F.posexplode("prefix").alias("position", "gram"))
-    entries = placed.join(repeated, "gram").dropDuplicates(["gram", "set_hash"]).join(nodes, "set_hash").select("gram", "df", "node", "n", "position")
+    entries = _places(filled, repeated).join(repeated, "gram").dropDuplicates(["gram", "set_hash"]).join(nodes, "set_hash").select("gram", "df", "node", "n", "position")
     entries = work.save(entries, "entries")
 
     # the fewer n-grams of its own a document has, the more central it is
