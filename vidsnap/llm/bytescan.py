@@ -1,7 +1,7 @@
 """Byte-level scans of text columns, vectorised over blocks of documents.
 
 Tasks receive texts as Arrow arrays.  ``blocks`` cuts such an array into
-pieces of a few megabytes (a longer text is a piece of its own), so a task's
+pieces of a quarter megabyte (a longer text is a piece of its own), so a task's
 working memory does not depend on how many rows Arrow sends at once.  Words are
 runs of bytes other than space and ``\\x09-\\x0D``; those are single bytes in
 UTF-8 and never part of another character, so words can be cut from bytes.
@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 SEPARATOR = np.zeros(256, bool)
