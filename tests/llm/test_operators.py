@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vidsnap.llm import decontamination, language, near_duplicates, packing, quality, repeated_text, routing, secrets, toxicity, training_order, url_filter
 from vidsnap.llm.bytescan import hash_words
+from vidsnap.llm.memory import gives_back
 from vidsnap.llm.tokens import tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -117,6 +118,33 @@ def test_related_documents_share_a_shard_wherever_they_stand(spark, vocabulary):
     assert largest.sum() > 0.8 * pieces["length"].sum()  # most of each shard is about one topic
 
 
+def test_words_of_a_batch_are_encoded_in_one_call(vocabulary, monkeypatch):
+    encoder, calls = tokenizer(vocabulary), []
+    texts = [None, "", " a  b\u00a0c ", "x\x1cy", "<|pad|> z", "it's Foo's!!", "\u0130stanbul \u01c5"] + [f"Word{i % 70}, word{chr(97 + i % 26)}! again" * 40 for i in range(3000)]
+    expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    encode = encoder.words.encode_to_numpy
+    monkeypatch.setattr(encoder.words, "encode_to_numpy", lambda text: calls.append(text) or encode(text))
+    assert [ids.tolist() for ids in encoder.encode(texts)] == expected
+    assert len(calls) == 1
+
+
+def test_steps_return_freed_memory():
+    def held():
+        return int(re.search(r"VmRSS:\s+(\d+)", open("/proc/self/status").read())[1]) // 1024
+
+    kept = []
+
+    def step(batches):
+        blocks = [np.ones(100_000, np.uint8) for _ in range(3000)]
+        kept.append(blocks[-1])  # the memory before it can't shrink away by itself
+        del blocks
+        kept.append(held())
+        yield from batches
+
+    assert list(gives_back(step)(iter([1, 2]))) == [1, 2]
+    assert held() < kept[1] - 200
+
+
 def test_cuts_divide_tokens_evenly(spark):
     rng = np.random.default_rng(3)
     rows = [(int(key), int(size)) for key, size in zip(rng.integers(0, 500, 3000), rng.integers(1, 50, 3000))]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bytescan import NO_LETTER, Block, blocks, find, mixed, ranges, span_hash
+from .memory import gives_back
 from .workspace import Workspace
 
 UNDETERMINED = "und"
@@ -52,6 +53,7 @@ def _spelled(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return span_hash(sums, begin, end), first_word, sums, characters, first, np.searchsorted(characters, end) - first
 
 
+@gives_back
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each batch by language, with their counts."""
     for batch in batches:
@@ -73,6 +75,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(np.bincount(which, counts, len(at)).astype(np.int64))], names=["lang", "word", "n"])
 
 
+@gives_back
 def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and n-grams by language within each batch of words
     (``lang``, ``word``, ``n``)."""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from . import routing
 from .bytescan import mixed
+from .memory import gives_back
 from .tokens import encoded
 from .workspace import Workspace
 
@@ -176,6 +177,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
     """
     work = Workspace(docs.sparkSession, "packing")
 
+    @gives_back
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, filled, doc_ids, documents = TaskContext.get().partitionId() * CHUNKS_PER_TASK, 0, [], []
 
@@ -196,6 +198,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
 
     chunks = work.save(docs.select("doc_id", "text").mapInArrow(tokenize, CHUNK), "chunks", **LARGE_ROWS)
 
+    @gives_back
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, tokens = np.zeros(IDS, np.int64), 0
         for batch in batches:
@@ -232,6 +235,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
         keys = sampled(max(SAMPLE, SAMPLE_PER_SHARD * n_shards), lambda vectors, low: pa.array(tree.path(vectors) << LOW_BITS | low), "bigint")
         bounds = routing.cuts(work.save(keys.orderBy("taken").withColumn("part", F.spark_partition_id()), "keys"), n_shards)
 
+    @gives_back
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, doc_ids, documents in _unpacked(batches):
             for first in range(0, len(documents), ROUTED_TOGETHER):
@@ -243,6 +247,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
                     key = tree.path(vectors) << LOW_BITS | strongest << MARK_BITS | mark
                 yield pa.RecordBatch.from_arrays([pa.array(np.searchsorted(bounds, key, side="right").astype(np.int32)), pa.array(key), doc_ids[first:first + ROUTED_TOGETHER], pa.array([ids.tobytes() for ids in some], pa.binary())], names=["shard", "key", "doc_id", "ids"])
 
+    @gives_back
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, filled, doc_ids, documents = TaskContext.get().partitionId() * SHARDS_PER_TASK, 0, [], []
 
